@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count is taken on the projected dimension (Parquet answers it from
+    file footers), so the broadcast side has a checked size. Beyond the bound
+    the frame is returned unchanged and Spark plans a shuffle join instead.
+    """
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df
