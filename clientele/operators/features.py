@@ -198,7 +198,16 @@ def ltv_training_set(
     One row per customer with a line on or before the cutoff; customers
     first seen later are absent and customers who did not return get 0.
     """
-    rollup = window_rollup(line_measures(lines), cutoff, target_end)
+    return ltv_training_set_from_measures(line_measures(lines), cutoff, target_end)
+
+
+def ltv_training_set_from_measures(
+    measures: DataFrame,
+    cutoff: dt.date = settings.CUTOFF,
+    target_end: dt.date = settings.TARGET_END,
+) -> DataFrame:
+    """``ltv_training_set`` over pre-aggregated line measures."""
+    rollup = window_rollup(measures, cutoff, target_end)
     cat = F.col("category")
     agg = rollup.groupBy("customer_id").agg(
         F.max("hist_last_date").alias("hist_last_date"),
