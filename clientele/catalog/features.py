@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clientele import settings
 from clientele.catalog.common import TRANSACTIONS_SQL, load_transactions
 from clientele.operators import features as feat
+from clientele.plans import feature_store
+from clientele.session import scratch_path
 from clientele.sources import tables
 
 
@@ -163,3 +168,23 @@ WITH lines AS ({TRANSACTIONS_SQL})
 SELECT customer_id, CAST(date - DATE '2018-01-01' AS INTEGER) AS day_offset, price
 FROM lines
 """
+
+
+# Day up to which the stored feature table is first built; later lines are
+# merged in as one batch.
+UPSERT_SPLIT_DAY = "2020-08-31"
+
+
+def customer_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features built up to the split day, then refreshed by merging the later lines."""
+    split = dt.date.fromisoformat(UPSERT_SPLIT_DAY)
+    lines = load_transactions(spark, data_dir)
+    store = scratch_path(spark, "feature-store")
+    feature_store.apply_batch(lines.where(F.col("date") <= F.lit(split)), store, "initial")
+    feature_store.apply_batch(
+        lines.where(F.col("date") > F.lit(split)), store, f"after-{UPSERT_SPLIT_DAY}"
+    )
+    return feature_store.publish(spark, store, f"{store}/customer_features", settings.AS_OF)
+
+
+CUSTOMER_FEATURES_UPSERT_SQL = CUSTOMER_FEATURES_SQL

@@ -60,7 +60,7 @@ GROUP BY customer_id
 """
 
 
-def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """History features at the cutoff with next-quarter spend as the label."""
     return feat.ltv_training_set(
         load_transactions(spark, data_dir), settings.CUTOFF, settings.TARGET_END
@@ -81,7 +81,7 @@ FROM hist h LEFT JOIN fut f ON h.customer_id = f.customer_id
 
 def holdout_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible 80/20 split of the training customers by a hash of the id."""
-    data = training_set(spark, data_dir)
+    data = ltv_training_set(spark, data_dir)
     return data.select(
         "customer_id",
         regression.is_test_customer(F.col("customer_id")).alias("is_test"),

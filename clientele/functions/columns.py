@@ -32,7 +32,7 @@ def valid_day(c: str | Column) -> Column:
     return (
         text.isNotNull()
         & text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-        & F.try_to_date(text, F.lit("yyyy-MM-dd")).isNotNull()
+        & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
     )
 
 
