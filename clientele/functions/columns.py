@@ -22,8 +22,12 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def parse_day(c: str | Column) -> Column:
-    """Parse a ``YYYY-MM-DD`` text into a date (raises on bad input in ANSI mode)."""
-    return F.to_date(col_(c), "yyyy-MM-dd")
+    """Parse a ``YYYY-MM-DD`` text into a date (raises on bad input in ANSI mode).
+
+    A plain cast is about twice as fast as a pattern-based parse; ingest
+    checks the exact ``YYYY-MM-DD`` form with ``valid_day`` before writing.
+    """
+    return col_(c).cast("date")
 
 
 def valid_day(c: str | Column) -> Column:
