@@ -131,3 +131,29 @@ def test_feature_store_merge_is_idempotent(spark, sf001, scratch_dir):
     want = features.customer_features(lines, settings.AS_OF).collect()
     assert_same_rows(once, want, label="merged")
     assert_same_rows(twice, once, label="re-applied")
+
+
+def test_csv_ingest_equals_parquet_ingest(spark, odd_dir, scratch_dir):
+    exports = os.path.join(scratch_dir, "csv")
+    csv_exports.write_export(tables.purchase_lines(spark, odd_dir), os.path.join(exports, "transactions_train.csv"))
+    csv_exports.write_export(tables.shoppers(spark, odd_dir), os.path.join(exports, "customers.csv"))
+    csv_exports.write_export(tables.articles(spark, odd_dir), os.path.join(exports, "articles.csv"))
+    from_csv = ingest.ingest(spark, exports, os.path.join(scratch_dir, "a"), fmt="csv")
+    from_parquet = ingest.ingest(spark, odd_dir, os.path.join(scratch_dir, "b"))
+    assert_same_rows(from_csv.transactions.collect(), from_parquet.transactions.collect(), label="tx")
+    assert_same_rows(from_csv.customers.collect(), from_parquet.customers.collect(), label="cu")
+    assert from_csv.summary == from_parquet.summary
+
+
+def test_metrics_round_trip_and_report_rounding(spark, scratch_dir):
+    from clientele.sources import sinks
+
+    path = os.path.join(scratch_dir, "metrics")
+    df = spark.createDataFrame(
+        [("Linear Regression", 33.6125, 0.5625), ("Gradient Boosting", 29.3415, 0.6665)],
+        "model string, rmse double, r2 double",
+    )
+    sinks.write_metrics(df, path)
+    assert sorted(map(tuple, sinks.read_metrics(spark, path).collect())) == sorted(map(tuple, df.collect()))
+    report = {r["model"]: (r["rmse"], r["r2"]) for r in sinks.read_metrics(spark, path, 3).collect()}
+    assert report == {"Linear Regression": (33.612, 0.562), "Gradient Boosting": (29.342, 0.666)}
