@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clientele.operators import features as feat
 from clientele.operators import transactions as tx
 from clientele.sources import tables
 
@@ -26,3 +27,10 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.transactions(
         tables.purchase_lines(spark, data_dir), tables.articles(spark, data_dir)
     )
+
+
+def load_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code-point ordered codes of the catalogue's product groups."""
+    return feat.category_codes(
+        tx.article_categories(tables.articles(spark, data_dir))
+    )

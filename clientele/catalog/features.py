@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele import settings
-from clientele.catalog.common import TRANSACTIONS_SQL, load_transactions
+from clientele.catalog.common import (
+    TRANSACTIONS_SQL,
+    load_category_codes,
+    load_transactions,
+)
 from clientele.operators import features as feat
 from clientele.plans import feature_store
 from clientele.session import scratch_path
@@ -71,7 +75,11 @@ FROM shoppers s LEFT JOIN rfm r ON s.customer_id = r.customer_id
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segmentation features per customer: RFM, diversity, mean line value, top group."""
-    return feat.customer_features(load_transactions(spark, data_dir), settings.AS_OF)
+    return feat.customer_features(
+        load_transactions(spark, data_dir),
+        settings.AS_OF,
+        load_category_codes(spark, data_dir),
+    )
 
 
 CUSTOMER_FEATURES_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientele import settings
-from clientele.catalog.common import load_transactions
+from clientele.catalog.common import load_category_codes, load_transactions
 from clientele.catalog.features import CUSTOMER_FEATURES_SQL
 from clientele.operators import centers as ctr
 from clientele.operators import features as feat
@@ -19,7 +19,11 @@ from clientele.sources import tables
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.customer_features(load_transactions(spark, data_dir), settings.AS_OF)
+    return feat.customer_features(
+        load_transactions(spark, data_dir),
+        settings.AS_OF,
+        load_category_codes(spark, data_dir),
+    )
 
 
 def _standardized(spark: SparkSession, data_dir: str) -> DataFrame:

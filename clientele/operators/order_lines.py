@@ -89,7 +89,8 @@ def order_customer_features(
 ) -> DataFrame:
     """Segmentation features per order customer, brand as the category."""
     measures = order_line_measures(lineitem, orders, part)
-    return feat.features_from_rollup(feat.category_rollup(measures), as_of)
+    codes = feat.category_codes(part.select(F.col("p_brand").alias("category")))
+    return feat.features_from_rollup(feat.category_rollup(measures), as_of, codes)
 
 
 def order_ltv_training_set(

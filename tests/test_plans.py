@@ -45,3 +45,14 @@ def test_features_do_not_depend_on_partitioning(spark, sf001):
     a = features.customer_features(lines, settings.AS_OF).collect()
     b = features.customer_features(lines.repartition(17), settings.AS_OF).collect()
     assert_same_rows(a, b, rel=1e-12, abs_=1e-9, label="repartitioned")
+
+
+def test_coded_top_category_is_hash_aggregated_and_equal(spark, odd_dir):
+    from clientele.catalog.common import load_category_codes
+
+    lines = tx.transactions(tables.purchase_lines(spark, odd_dir), tables.articles(spark, odd_dir))
+    codes = load_category_codes(spark, odd_dir)
+    coded = features.customer_features(lines, settings.AS_OF, codes)
+    plain = features.customer_features(lines, settings.AS_OF)
+    assert "SortAggregate" not in plan_of(coded)
+    assert_same_rows(coded.collect(), plain.collect(), label="coded top category")
