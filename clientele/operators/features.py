@@ -129,10 +129,11 @@ def category_codes(categories: DataFrame, column: str = "category") -> DataFrame
     distinct = categories.select(F.col(column).alias("category")).where(
         F.col("category").isNotNull()
     ).distinct()
-    n = distinct.count()
-    if n >= MAX_CODES:
-        raise ValueError(f"{n} distinct categories; too many to encode")
-    values = sorted(r["category"] for r in distinct.collect())
+    # One job: at most MAX_CODES rows ever reach the driver.
+    rows = distinct.limit(MAX_CODES).collect()
+    if len(rows) >= MAX_CODES:
+        raise ValueError(f"{MAX_CODES} or more distinct categories; too many to encode")
+    values = sorted(r["category"] for r in rows)
     spark = categories.sparkSession
     return spark.createDataFrame(
         list(enumerate(values)), "code int, category string"
