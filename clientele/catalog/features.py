@@ -192,7 +192,13 @@ def customer_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     feature_store.apply_batch(
         lines.where(F.col("date") > F.lit(split)), store, f"after-{UPSERT_SPLIT_DAY}"
     )
-    return feature_store.publish(spark, store, f"{store}/customer_features", settings.AS_OF)
+    return feature_store.publish(
+        spark,
+        store,
+        f"{store}/customer_features",
+        settings.AS_OF,
+        load_category_codes(spark, data_dir),
+    )
 
 
 CUSTOMER_FEATURES_UPSERT_SQL = CUSTOMER_FEATURES_SQL

@@ -37,14 +37,26 @@ def apply_batch(lines: DataFrame, store: str, batch: str) -> None:
 
 
 def current_features(
-    spark: SparkSession, store: str, as_of: dt.date = settings.AS_OF
+    spark: SparkSession,
+    store: str,
+    as_of: dt.date = settings.AS_OF,
+    codes: DataFrame | None = None,
 ) -> DataFrame:
-    """Customer features over every batch merged so far, one row per customer."""
+    """Customer features over every batch merged so far, one row per customer.
+
+    ``codes`` (see ``features.category_codes``) keeps the fold hash-based.
+    """
     stored = spark.read.parquet(rollup_path(store)).drop("batch")
-    return feat.features_from_rollup(feat.category_rollup(stored), as_of)
+    return feat.features_from_rollup(feat.category_rollup(stored), as_of, codes)
 
 
-def publish(spark: SparkSession, store: str, table: str, as_of: dt.date = settings.AS_OF) -> DataFrame:
+def publish(
+    spark: SparkSession,
+    store: str,
+    table: str,
+    as_of: dt.date = settings.AS_OF,
+    codes: DataFrame | None = None,
+) -> DataFrame:
     """Write the current features to ``table`` (replacing it) and read them back."""
-    sinks.write_table(current_features(spark, store, as_of), table)
+    sinks.write_table(current_features(spark, store, as_of, codes), table)
     return sinks.read_table(spark, table)
