@@ -25,7 +25,7 @@ from functools import cache, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientele.llm import words
@@ -37,6 +37,8 @@ BANDS = 48
 BAND_ROWS = 6
 MISS_PROBABILITY = 1e-6
 BATCH = 32
+#: Similarity below which a text shares a bucket with its hub by chance.
+CHANCE_PERCENT = 50
 SLICE = 400
 
 
@@ -143,11 +145,18 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _give_up(batches: Iterator[pa.RecordBatch], percent: int, miss: float) -> Iterator[pa.RecordBatch]:
-    """Drop implausible pairs of a hub with its only candidate."""
+    """Drop implausible pairs of a hub and a candidate.
+
+    Where a hub has several candidates, they may be linked to each other. They
+    stay unless they only met the hub by chance; two linked texts of which that
+    is true have nearly always met in other buckets too.
+    """
     for batch in batches:
         if batch.num_rows:
-            keep = plausible(_matrix(batch.column("hub_sketch")), _matrix(batch.column("sketch")), percent, miss)
-            keep |= batch.column("others").to_numpy(zero_copy_only=False) > 1
+            hubs, texts = _matrix(batch.column("hub_sketch")), _matrix(batch.column("sketch"))
+            keep = plausible(hubs, texts, percent, miss)
+            several = batch.column("others").to_numpy(zero_copy_only=False) > 1
+            keep |= several & plausible(hubs, texts, min(percent, CHANCE_PERCENT), miss)
             yield batch.filter(pa.array(keep)).select(["hub", "hub_set", "id", "set_a", "sketch"])
 
 
@@ -246,14 +255,12 @@ def near_duplicates(
     signed = materialize(docs.mapInArrow(partial(_sign, width=shingle_words, bands=bands, rows=band_rows), SIGNED))
     named = signed.where("n_shingles > 0 and id is not null")
     classes = materialize(named.groupBy("set_a", "set_b").agg(F.min("id").alias("id")))
-    keys = named.join(classes, ["id", "set_a", "set_b"], "left_semi").select(
-        "id", "set_a", F.explode("keys").alias("key")
-    )
+    keys = named.join(classes, ["id", "set_a", "set_b"], "left_semi").select("id", F.explode("keys").alias("key"))
     stars = _stars(keys)
     sketches = named.select("id", "set_a", "sketch")
     pairs = (
-        stars.join(sketches, ["id", "set_a"])
-        .join(sketches.toDF("hub", "hub_set", "hub_sketch"), ["hub", "hub_set"])
+        stars.join(sketches, "id")
+        .join(sketches.toDF("hub", "hub_set", "hub_sketch"), "hub")
         .mapInArrow(
             partial(_give_up, percent=percent, miss=miss_probability),
             "hub bigint, hub_set bigint, id bigint, set_a bigint, sketch binary",
@@ -288,25 +295,18 @@ def near_duplicates(
 
 
 def _stars(keys: DataFrame) -> DataFrame:
-    """Candidates ``(hub, hub_set, id, set_a, others)`` from the texts that share a band key.
+    """Candidates ``(hub, id, others)`` from the texts that share a band key.
 
     A text has a key in every band, so even a group that holds a large share of
     all texts is spread over as many keys as there are bands.
     """
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(keys.join(shared, "key"))
-    support = members.groupBy("id", "set_a").agg(F.sum("n").alias("support"))
-    hubs = (
-        members.join(support, ["id", "set_a"])
-        .groupBy("key")
-        .agg(F.max(F.struct("support", (-F.col("id")).alias("low"), "set_a")).alias("hub"))
-        .select("key", (-F.col("hub.low")).alias("hub"), F.col("hub.set_a").alias("hub_set"))
-    )
-    stars = materialize(
-        members.join(hubs, "key").where("id != hub").select("hub", "hub_set", "id", "set_a").distinct()
-    )
-    sizes = materialize(stars.groupBy("hub", "hub_set").agg(F.count("*").alias("others")))
-    return stars.join(sizes, ["hub", "hub_set"])
+    by_key, by_id = Window.partitionBy("key"), Window.partitionBy("id")
+    shared = keys.withColumn("n", F.count("*").over(by_key)).where("n > 1")
+    rank = F.struct(F.sum("n").over(by_id).alias("support"), (-F.col("id")).alias("low"))
+    ranked = shared.select("key", "id", rank.alias("rank"))
+    hubs = ranked.select("id", (-F.max("rank").over(by_key)["low"]).alias("hub"))
+    stars = materialize(hubs.where("id != hub").select("hub", "id").distinct())
+    return stars.join(materialize(stars.groupBy("hub").agg(F.count("*").alias("others"))), "hub")
 
 
 def _rest(compared: DataFrame):
