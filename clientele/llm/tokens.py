@@ -4,9 +4,9 @@ Documents are encoded in ascending id order and their ids packed end to end
 into sequences of one length. A part consists of two Arrow files:
 
 * ``<part>.arrow``: record batches of two fixed-size-list columns, ``ids`` and
-  ``mask`` (0: padding at the end of the part, 1: token, 2: last token of a
-  document). Sequence i lies at a computable place, so a memory-mapped file
-  gives any sequence as an array without copying.
+  ``mask`` (false for padding at the end of the part, one bit each). Sequence i
+  lies at a computable place, so a memory-mapped file gives any sequence as an
+  array without copying.
 * ``<part>.documents.arrow``: ``doc_id`` and ``n_tokens`` in the same order.
 """
 
@@ -110,7 +110,7 @@ class PartWriter:
         self.store, path = _open(folder)
         self.path, self.length, self.kind = f"{path}/{name}", length, kind
         self.schema = pa.schema(
-            [("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.uint8(), length))]
+            [("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))]
         )
         self.documents_schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
         self.store.create_dir(path, recursive=True)
@@ -118,28 +118,27 @@ class PartWriter:
         self.documents_out = self.store.open_output_stream(f"{self.path}.documents.arrow")
         self.file = pa.ipc.new_file(self.out, self.schema)
         self.documents = pa.ipc.new_file(self.documents_out, self.documents_schema)
-        self.ids, self.mask, self.n_tokens = np.zeros(0, kind), np.zeros(0, np.uint8), 0
+        self.ids, self.n_tokens = np.zeros(0, kind), 0
 
     def add(self, doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> None:
-        mask = np.ones(len(ids), np.uint8)
-        mask[np.cumsum(sizes) - 1] = 2
-        self.ids, self.mask = np.append(self.ids, ids), np.append(self.mask, mask)
+        self.ids = np.append(self.ids, ids)
         self.n_tokens += len(ids)
         self.documents.write_batch(pa.record_batch([doc_ids, pa.array(sizes)], schema=self.documents_schema))
         step = self.length * BATCH_SEQUENCES
         full = len(self.ids) // step * step
         for at in range(0, full, step):
-            self._write(self.ids[at : at + step], self.mask[at : at + step])
-        self.ids, self.mask = self.ids[full:], self.mask[full:]
+            self._write(self.ids[at : at + step])
+        self.ids = self.ids[full:]
 
-    def _write(self, ids: np.ndarray, mask: np.ndarray) -> None:
-        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids, mask)]
+    def _write(self, ids: np.ndarray) -> None:
+        padded = np.pad(ids, (0, -len(ids) % self.length))
+        mask = np.arange(len(padded)) < len(ids)
+        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (padded, mask)]
         self.file.write_batch(pa.record_batch(columns, schema=self.schema))
 
     def close(self) -> None:
         if len(self.ids):
-            pad = -len(self.ids) % self.length
-            self._write(np.pad(self.ids, (0, pad)), np.pad(self.mask, (0, pad)))
+            self._write(self.ids)
         for x in (self.file, self.documents, self.out, self.documents_out):
             x.close()
 
@@ -157,13 +156,17 @@ class PartReader:
         self.documents = pa.ipc.open_file(source(f"{path}/{name}.documents.arrow")).read_all()
         self.length = self.file.schema.field("ids").type.list_size
 
-    def _batch(self, column: str, number: int) -> np.ndarray:
-        return self.file.get_batch(number).column(column).flatten().to_numpy()
+    def _batch(self, number: int) -> np.ndarray:
+        return self.file.get_batch(number).column("ids").flatten().to_numpy()
 
-    def sequence(self, i: int, column: str = "ids") -> np.ndarray:
-        """Sequence ``i``, or its ``mask``, as a view of the file."""
+    def sequence(self, i: int) -> np.ndarray:
+        """Sequence ``i`` as a view of the file."""
         at = i % BATCH_SEQUENCES * self.length
-        return self._batch(column, i // BATCH_SEQUENCES)[at : at + self.length]
+        return self._batch(i // BATCH_SEQUENCES)[at : at + self.length]
+
+    def mask(self, i: int) -> pa.BooleanArray:
+        """Which places of sequence ``i`` hold a token, as a view of the file."""
+        return self.file.get_batch(i // BATCH_SEQUENCES).column("mask")[i % BATCH_SEQUENCES].values
 
     def texts(self) -> Iterator[np.ndarray]:
         """The ids of each document, in order."""
@@ -173,7 +176,7 @@ class PartReader:
             while size:
                 if at // step != number:
                     number = at // step
-                    batch = self._batch("ids", number)
+                    batch = self._batch(number)
                 parts.append(batch[at % step : at % step + size])
                 at, size = at + len(parts[-1]), size - len(parts[-1])
             yield parts[0] if len(parts) == 1 else np.concatenate(parts)
