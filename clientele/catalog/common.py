@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clientele.operators import features as feat
 from clientele.operators import transactions as tx
 from clientele.sources import tables
 
@@ -22,15 +24,17 @@ LEFT JOIN articles a ON p.article_id = a.article_id
 """
 
 
-def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical transactions of a data folder (lines joined to categories)."""
-    return tx.transactions(
-        tables.purchase_lines(spark, data_dir), tables.articles(spark, data_dir)
-    )
-
-
-def load_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Code-point ordered codes of the catalogue's product groups."""
-    return feat.category_codes(
-        tx.article_categories(tables.articles(spark, data_dir))
-    )
+def load_transactions(
+    spark: SparkSession, data_dir: str, after: dt.date | None = None, until: dt.date | None = None
+) -> DataFrame:
+    """Canonical transactions of a data folder (lines joined to categories).
+
+    ``after`` (exclusive) and ``until`` (inclusive) limit the days. The stored
+    days are ISO text, which sorts like days, so the scan skips other files.
+    """
+    lines = tables.purchase_lines(spark, data_dir)
+    if after is not None:
+        lines = lines.where(F.col("t_dat") > after.isoformat())
+    if until is not None:
+        lines = lines.where(F.col("t_dat") <= until.isoformat())
+    return tx.transactions(lines, tables.articles(spark, data_dir))

@@ -8,11 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele import settings
-from clientele.catalog.common import (
-    TRANSACTIONS_SQL,
-    load_category_codes,
-    load_transactions,
-)
+from clientele.catalog.common import TRANSACTIONS_SQL, load_transactions
 from clientele.operators import features as feat
 from clientele.plans import feature_store
 from clientele.session import scratch_path
@@ -37,7 +33,8 @@ GROUP BY customer_id
 
 def point_in_time_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM from lines dated on or before the as-of day only."""
-    return feat.point_in_time_rfm(load_transactions(spark, data_dir), settings.AS_OF)
+    lines = load_transactions(spark, data_dir, until=settings.AS_OF)
+    return feat.point_in_time_rfm(lines, settings.AS_OF)
 
 
 POINT_IN_TIME_RFM_SQL = f"""
@@ -75,11 +72,7 @@ FROM shoppers s LEFT JOIN rfm r ON s.customer_id = r.customer_id
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segmentation features per customer: RFM, diversity, mean line value, top group."""
-    return feat.customer_features(
-        load_transactions(spark, data_dir),
-        settings.AS_OF,
-        load_category_codes(spark, data_dir),
-    )
+    return feat.customer_features(load_transactions(spark, data_dir), settings.AS_OF)
 
 
 CUSTOMER_FEATURES_SQL = f"""
@@ -120,9 +113,7 @@ FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id
 
 def avg_transaction_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean known price per purchase line, per customer."""
-    return customer_features(spark, data_dir).select(
-        "customer_id", "avg_transaction_value"
-    )
+    return feat.mean_line_value(load_transactions(spark, data_dir))
 
 
 AVG_TRANSACTION_VALUE_SQL = f"""
@@ -197,8 +188,24 @@ def customer_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         store,
         f"{store}/customer_features",
         settings.AS_OF,
-        load_category_codes(spark, data_dir),
     )
 
 
 CUSTOMER_FEATURES_UPSERT_SQL = CUSTOMER_FEATURES_SQL
+
+
+def customer_basket_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean spend and mean number of lines per basket, for each customer."""
+    return feat.basket_value(spark.read.parquet(tables.table_path(data_dir, "basket_lines")))
+
+
+CUSTOMER_BASKET_VALUE_SQL = """
+WITH baskets AS (
+  SELECT customer_id, basket_id, COUNT(*) AS n,
+         SUM(CASE WHEN isnan(price) THEN NULL ELSE price END) AS value
+  FROM basket_lines WHERE customer_id IS NOT NULL
+  GROUP BY customer_id, basket_id)
+SELECT customer_id, COUNT(*) AS baskets, AVG(value) AS avg_basket_value,
+       SUM(n) / COUNT(*) AS avg_basket_size
+FROM baskets GROUP BY customer_id
+"""

@@ -29,9 +29,8 @@ FROM lines WHERE date <= DATE '2020-09-22'
 
 def future_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per customer in the target window after the cutoff."""
-    return feat.future_spend(
-        load_transactions(spark, data_dir), settings.CUTOFF, settings.TARGET_END
-    )
+    lines = load_transactions(spark, data_dir, after=settings.CUTOFF, until=settings.TARGET_END)
+    return feat.future_spend(lines, settings.CUTOFF, settings.TARGET_END)
 
 
 FUTURE_SPEND_SQL = f"""
@@ -45,7 +44,8 @@ GROUP BY customer_id
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM and category diversity over the history window, recency at the cutoff."""
-    return feat.history_features(load_transactions(spark, data_dir), settings.CUTOFF)
+    lines = load_transactions(spark, data_dir, until=settings.CUTOFF)
+    return feat.history_features(lines, settings.CUTOFF)
 
 
 HISTORY_FEATURES_SQL = f"""

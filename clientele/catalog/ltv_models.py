@@ -10,7 +10,7 @@ from clientele import settings
 from clientele.catalog.common import load_transactions
 from clientele.operators import regression as reg
 from clientele.plans import ltv
-from clientele.session import scratch_path
+from clientele.session import result_path
 from clientele.sources import sinks
 
 SCORE_COLUMNS = (
@@ -30,7 +30,7 @@ def _data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ltv_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients of next-quarter spend, fitted on training customers."""
-    train, _ = ltv.split_or_fail(_data(spark, data_dir))
+    train, _ = reg.holdout_split(_data(spark, data_dir))
     model = reg.fit_linear(train, "future_spend")
     rows = [("intercept", model.intercept)] + list(
         zip(model.features, model.coefficients)
@@ -52,19 +52,29 @@ def ltv_linear_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ltv_gbt_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree predictions of next-quarter spend for the holdout customers."""
-    train, test = ltv.split_or_fail(_data(spark, data_dir))
+    train, test = reg.holdout_split(_data(spark, data_dir))
     model = reg.fit_boosted(train, "future_spend")
     return model.predict(test).select("customer_id", "future_spend", "prediction")
 
 
+def _save_metrics(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Compare both models and save their metrics; returns where, and the better model."""
+    metrics, best = ltv.compare_models(_data(spark, data_dir))
+    path = result_path(spark, "ltv_metrics")
+    sinks.write_metrics(ltv.comparison_table(spark, metrics, best), path)
+    return path, best
+
+
+def ltv_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout metrics of both models with 3 decimals, read from the saved file."""
+    path, _ = _save_metrics(spark, data_dir)
+    return sinks.read_metrics(spark, path, decimals=3)
+
+
 def ltv_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout rmse and r2 of both models, the better one marked; saved and reloaded."""
-    metrics, best = ltv.compare_models(_data(spark, data_dir))
-    comparison = ltv.comparison_table(spark, metrics, best)
-    path = scratch_path(spark, "ltv-metrics")
-    sinks.write_metrics(comparison, path)
-    saved = sinks.read_metrics(spark, path)
-    return saved.select(
+    path, best = _save_metrics(spark, data_dir)
+    return sinks.read_metrics(spark, path).select(
         "model", "rmse", "r2", (F.col("model") == F.lit(best)).alias("selected")
     )
 
@@ -86,11 +96,11 @@ def ltv_gbt_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ltv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole forecast; predictions and metrics are saved below the checkpoint folder."""
+    """The whole forecast; predictions and metrics are saved as the current tables."""
     result = ltv.forecast(
         load_transactions(spark, data_dir),
-        predictions_path=scratch_path(spark, "ltv_predictions"),
-        metrics_path=scratch_path(spark, "ltv_metrics"),
+        predictions_path=result_path(spark, "ltv_predictions"),
+        metrics_path=result_path(spark, "ltv_metrics"),
         cutoff=settings.CUTOFF,
         target_end=settings.TARGET_END,
     )

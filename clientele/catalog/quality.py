@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clientele import settings
 from clientele.catalog.common import TRANSACTIONS_SQL, load_transactions
@@ -10,8 +11,10 @@ from clientele.catalog.features import CUSTOMER_RFM_SQL, POINT_IN_TIME_RFM_SQL
 from clientele.operators import features as feat
 from clientele.operators import keys, quality, reports
 from clientele.plans import ingest
-from clientele.session import scratch_path
-from clientele.sources import tables
+from clientele.session import materialize, result_path
+from clientele.sources import sinks, tables
+
+MISMATCH_SAMPLE = 5
 
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +101,42 @@ FROM l FULL OUTER JOIN r ON l.customer_id = r.customer_id
 """
 
 
+def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes of both feature tables and customers per status.
+
+    The first mismatching customers, with the values of both sides, are saved
+    as the current ``mismatch_sample`` table.
+    """
+    lines = load_transactions(spark, data_dir)
+    left, right = feat.point_in_time_rfm(lines, settings.AS_OF), feat.rfm(lines, settings.AS_OF)
+    compared = materialize(
+        quality.reconcile(left, right, "customer_id", ["recency", "frequency"], ["monetary"])
+    )
+    first = compared.where("status = 'mismatch'").orderBy("customer_id").limit(MISMATCH_SAMPLE).select("customer_id")
+    for side, table in (("left", left), ("right", right)):
+        values = [F.col(c).alias(f"{side}_{c}") for c in table.columns if c != "customer_id"]
+        first = first.join(table.select("customer_id", *values), "customer_id")
+    sinks.write_table(first, result_path(spark, "mismatch_sample"))
+    return quality.reconciliation_summary(compared).withColumnsRenamed(
+        {"match": "matches", "mismatch": "mismatches"}
+    ).select("left_rows", "right_rows", "matches", "mismatches", "left_only", "right_only")
+
+
+RECONCILE_SUMMARY_SQL = f"""
+WITH c AS ({RECONCILE_FEATURE_TABLES_SQL})
+SELECT COUNT(*) FILTER (WHERE status <> 'right_only') AS left_rows,
+       COUNT(*) FILTER (WHERE status <> 'left_only') AS right_rows,
+       COUNT(*) FILTER (WHERE status = 'match') AS matches,
+       COUNT(*) FILTER (WHERE status = 'mismatch') AS mismatches,
+       COUNT(*) FILTER (WHERE status = 'left_only') AS left_only,
+       COUNT(*) FILTER (WHERE status = 'right_only') AS right_only
+FROM c
+"""
+
+
 def ingest_retail_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw exports to canonical tables, written below the checkpoint folder."""
-    result = ingest.ingest(spark, data_dir, scratch_path(spark, "ingest"))
+    """Raw exports to canonical tables, saved as the current ``transactions`` and ``customers``."""
+    result = ingest.ingest(spark, data_dir, result_path(spark, "retail"))
     return result.transactions
 
 

@@ -7,23 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientele import settings
-from clientele.catalog.common import load_category_codes, load_transactions
+from clientele.catalog.common import load_transactions
 from clientele.catalog.features import CUSTOMER_FEATURES_SQL
 from clientele.operators import centers as ctr
 from clientele.operators import features as feat
 from clientele.operators import kmeans as km
 from clientele.operators import naming, pca, silhouette
 from clientele.plans import segmentation as seg
-from clientele.session import materialize, scratch_path
+from clientele.session import materialize, result_path
 from clientele.sources import tables
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.customer_features(
-        load_transactions(spark, data_dir),
-        settings.AS_OF,
-        load_category_codes(spark, data_dir),
-    )
+    return feat.customer_features(load_transactions(spark, data_dir), settings.AS_OF)
 
 
 def _standardized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,13 +209,11 @@ def _silhouette_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean silhouette of the stored-centre labels, estimated on a uniform sample."""
-    points = _silhouette_input(spark, data_dir)
-    sample = silhouette.hash_sample(
-        points, "customer_id", settings.SILHOUETTE_SAMPLE, settings.SEED
+    found = silhouette.estimate(
+        _silhouette_input(spark, data_dir), seg.Z_COLUMNS, "center_id", "customer_id",
+        settings.SILHOUETTE_SAMPLE, settings.SEED,
     )
-    result = silhouette.silhouette(sample, seg.Z_COLUMNS, "center_id", "customer_id")
-    clusters = points.select(F.count_distinct("center_id")).first()[0]
-    return result.select("silhouette", F.lit(clusters).cast("long").alias("clusters"))
+    return found.select("silhouette", "clusters")
 
 
 def segment_silhouette_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,9 +233,20 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("customer_id", F.col("cluster").cast("int"), "distance")
 
 
+def _segmentation(spark: SparkSession, data_dir: str) -> seg.Segmentation:
+    return seg.kmeans_segmentation(_features(spark, data_dir), result_path(spark, "customer_segments"))
+
+
 def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full k-means segmentation; the table is saved below the checkpoint folder."""
-    result = seg.kmeans_segmentation(
-        _features(spark, data_dir), scratch_path(spark, "customer_segments")
-    )
-    return result.segments
+    """Full k-means segmentation, saved as the current ``customer_segments`` table."""
+    return _segmentation(spark, data_dir).segments
+
+
+def kmeans_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette of the fitted k-means segmentation, estimated on a uniform sample."""
+    return _segmentation(spark, data_dir).silhouette
+
+
+def kmeans_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean features and customers per segment of the fitted k-means segmentation."""
+    return _segmentation(spark, data_dir).profile

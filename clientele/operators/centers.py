@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 
 from clientele.functions.vectors import nearest_center
 
-# A stored model holds a handful of centres; more than this is not a model
-# the assignment expression should inline.
-MAX_CENTERS = 1000
-
 
 def load_centers(centers: DataFrame, dims: int) -> list[tuple[int, list[float]]]:
     """Read ``(center_id, center)`` rows of a stored model, checking their shape."""
-    rows = centers.select("center_id", "center").limit(MAX_CENTERS + 1).collect()
-    if len(rows) > MAX_CENTERS:
-        raise ValueError(f"more than {MAX_CENTERS} centres; not a segment model")
+    rows = centers.select("center_id", "center").collect()
     if not rows:
         raise ValueError("the centre table is empty")
     out = []

@@ -106,80 +106,23 @@ def top_category_expr(category: Column, lines: Column) -> Column:
     """Aggregate: the non-null category with most lines, ties to the smallest text.
 
     Minimising ``(-lines, category)`` picks the largest count first and then
-    the smallest category in binary (code-point) order. The string in the
-    buffer makes Spark sort-aggregate; ``features_from_rollup`` avoids it
-    when category codes are given.
+    the smallest category in binary (code-point) order.
     """
     key = F.struct((-lines).alias("neg_lines"), category.alias("category"))
     return F.min(F.when(category.isNotNull(), key)).getField("category")
 
 
-# Category codes fit in the low bits of one LONG next to the line count.
-CODE_BITS = 21
-MAX_CODES = 1 << CODE_BITS
-
-
-def category_codes(categories: DataFrame, column: str = "category") -> DataFrame:
-    """``(category, code)``: distinct non-null categories numbered in code-point order.
-
-    The categories come from a bounded dimension (the article catalogue, the
-    part brands), so their distinct values are few; they are counted before
-    being collected and numbered on the driver.
-    """
-    distinct = categories.select(F.col(column).alias("category")).where(
-        F.col("category").isNotNull()
-    ).distinct()
-    # One job: at most MAX_CODES rows ever reach the driver.
-    rows = distinct.limit(MAX_CODES).collect()
-    if len(rows) >= MAX_CODES:
-        raise ValueError(f"{MAX_CODES} or more distinct categories; too many to encode")
-    values = sorted(r["category"] for r in rows)
-    spark = categories.sparkSession
-    return spark.createDataFrame(
-        list(enumerate(values)), "code int, category string"
-    ).select("category", "code")
-
-
-def _top_code_key(code: Column, lines: Column) -> Column:
-    """A LONG that is largest for the most lines, then for the smallest code."""
-    return lines * F.lit(MAX_CODES) + (F.lit(MAX_CODES - 1) - code)
-
-
-def features_from_rollup(
-    rollup: DataFrame,
-    as_of: dt.date = settings.AS_OF,
-    codes: DataFrame | None = None,
-) -> DataFrame:
-    """Segmentation features per customer from a category roll-up.
-
-    With ``codes`` (from ``category_codes`` over the categories' source) the
-    top category is found with fixed-width buffers only, so the whole fold is
-    a hash aggregation; the winning code is turned back into its name with a
-    broadcast of the (bounded) code table.
-    """
+def features_from_rollup(rollup: DataFrame, as_of: dt.date = settings.AS_OF) -> DataFrame:
+    """Segmentation features per customer from a category roll-up."""
     cat = F.col("category")
-    common = [
+    agg = rollup.groupBy("customer_id").agg(
         F.max("last_date").alias("last_date"),
         F.sum("lines").alias("frequency"),
         F.sum("spend").alias("spend"),
         F.sum("priced_lines").alias("priced_lines"),
         F.count(cat).alias("category_diversity"),
-    ]
-    if codes is None:
-        agg = rollup.groupBy("customer_id").agg(
-            *common, top_category_expr(cat, F.col("lines")).alias("top_category")
-        )
-    else:
-        coded = rollup.join(F.broadcast(codes), "category", "left")
-        raw = coded.groupBy("customer_id").agg(
-            *common,
-            F.max(F.when(cat.isNotNull(), _top_code_key(F.col("code"), F.col("lines")))).alias("top_key"),
-        )
-        top_code = (F.lit(MAX_CODES - 1) - (F.col("top_key") % F.lit(MAX_CODES))).cast("int")
-        names = codes.select(F.col("code").alias("top_code"), F.col("category").alias("top_category"))
-        agg = raw.withColumn("top_code", top_code).join(
-            F.broadcast(names), "top_code", "left"
-        )
+        top_category_expr(cat, F.col("lines")).alias("top_category"),
+    )
     return agg.select(
         "customer_id",
         days_between(as_of, F.col("last_date")).alias("recency"),
@@ -194,15 +137,15 @@ def features_from_rollup(
     )
 
 
-def customer_features(
-    lines: DataFrame, as_of: dt.date = settings.AS_OF, codes: DataFrame | None = None
-) -> DataFrame:
-    """One row of segmentation features per customer with a line.
+def customer_features(lines: DataFrame, as_of: dt.date = settings.AS_OF) -> DataFrame:
+    """One row of segmentation features per customer with a line."""
+    return features_from_rollup(category_rollup(line_measures(lines)), as_of)
 
-    Pass ``codes = category_codes(<category source>)`` to keep every
-    aggregation hash-based; every category of ``lines`` must have a code.
-    """
-    return features_from_rollup(category_rollup(line_measures(lines)), as_of, codes)
+
+def mean_line_value(lines: DataFrame) -> DataFrame:
+    """Mean known price per customer with a line, from one aggregation."""
+    known = _known_customer(lines)
+    return known.groupBy("customer_id").agg(F.avg("price").cast("double").alias("avg_transaction_value"))
 
 
 def category_counts(lines: DataFrame) -> DataFrame:
@@ -312,3 +255,22 @@ def future_spend(
     return window.groupBy("customer_id").agg(
         _money(F.sum("price")).alias("future_spend")
     )
+
+
+def basket_value(basket_lines: DataFrame) -> DataFrame:
+    """Baskets per customer, their mean value and mean number of lines.
+
+    Unpriced lines count in size, not in value. The lines of a busy account
+    are summed per basket before they meet.
+    """
+    price = F.when(~F.isnan("price"), F.col("price"))
+    baskets = (
+        basket_lines.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "basket_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(price).alias("value"))
+    )
+    return baskets.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("baskets"),
+        F.avg("value").alias("avg_basket_value"),
+        F.avg("lines").alias("avg_basket_size"),
+    )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from clientele import settings
 from clientele.functions.columns import days_between
-from clientele.functions.joins import broadcast_if_bounded
 from clientele.operators import features as feat
 
 AMOUNT = "decimal(18,2)"
@@ -62,13 +61,9 @@ def order_line_measures(
     lineitem: DataFrame,
     orders: DataFrame,
     part: DataFrame,
-    max_broadcast_rows: int = settings.BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """One measure row per order line with its customer, day and brand."""
-    brands = broadcast_if_bounded(
-        part.select("p_partkey", F.col("p_brand").alias("category")),
-        max_broadcast_rows,
-    )
+    brands = part.select("p_partkey", F.col("p_brand").alias("category"))
     lines = lineitem.join(brands, F.col("l_partkey") == F.col("p_partkey"), "left")
     joined = lines.join(
         _orders(orders), F.col("l_orderkey") == F.col("o_orderkey"), "inner"
@@ -89,8 +84,7 @@ def order_customer_features(
 ) -> DataFrame:
     """Segmentation features per order customer, brand as the category."""
     measures = order_line_measures(lineitem, orders, part)
-    codes = feat.category_codes(part.select(F.col("p_brand").alias("category")))
-    return feat.features_from_rollup(feat.category_rollup(measures), as_of, codes)
+    return feat.features_from_rollup(feat.category_rollup(measures), as_of)
 
 
 def order_ltv_training_set(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from clientele import settings
 from clientele.functions.columns import parse_day
-from clientele.functions.joins import broadcast_if_bounded
 
 AUDIT_COLUMNS = ("t_dat", "customer_id", "article_id", "price", "sales_channel_id")
 
@@ -20,7 +19,6 @@ def purchase_line_audit(
     articles: DataFrame,
     epoch: dt.date = settings.EPOCH,
     as_of: dt.date = settings.AS_OF,
-    max_broadcast_rows: int = settings.BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """One row counting the kinds of dirt that change feature values.
 
@@ -29,10 +27,7 @@ def purchase_line_audit(
     then fold per customer and finally into one row, so no step holds more
     than one partial row per key and task.
     """
-    known = broadcast_if_bounded(
-        articles.select("article_id").distinct().withColumn("__known", F.lit(True)),
-        max_broadcast_rows,
-    )
+    known = articles.select("article_id").distinct().withColumn("__known", F.lit(True))
     lines = purchase_lines.select(*AUDIT_COLUMNS).join(known, "article_id", "left")
     date = parse_day("t_dat")
     distinct_rows = lines.groupBy(*AUDIT_COLUMNS).agg(

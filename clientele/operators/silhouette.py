@@ -21,31 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clientele.functions.columns import md5_prefix32, seeded_digest
+from clientele.functions.columns import seeded_digest
+from clientele.session import materialize
 
 BLOCK = 512
+LEAST_MEMBERS = 50
 
 
 def hash_sample(
     df: DataFrame, key: str, sample_size: int, seed: int
 ) -> DataFrame:
-    """The ``sample_size`` rows with the smallest ``md5('<seed>:<key>')`` text.
+    """The ``sample_size`` rows with the smallest ``md5('<seed>:<key>')`` text, saved once.
 
-    A first filter on the digest prefix keeps about four times the sample,
-    so the final top-k moves a bounded number of rows per partition; when
-    too few rows pass, the filter is dropped and the answer stays exact.
+    Every task keeps its own smallest rows only, so a bounded number moves.
     """
-    n = df.count()
-    digest = seeded_digest(seed, key)
-    keyed = df.withColumn("__digest", digest)
-    if n > sample_size:
-        share = min(1.0, 4.0 * sample_size / n)
-        bound = share * 2.0**32
-        candidates = keyed.where(md5_prefix32(seed, key).cast("double") < F.lit(bound))
-        picked = candidates.orderBy("__digest").limit(sample_size)
-        if picked.count() >= sample_size:
-            return picked.drop("__digest")
-    return keyed.orderBy("__digest").limit(sample_size).drop("__digest")
+    keyed = df.withColumn("__digest", seeded_digest(seed, key))
+    return materialize(keyed.orderBy("__digest").limit(sample_size).drop("__digest"))
 
 
 def _scores(points: np.ndarray, labels: np.ndarray, block_pts, block_lab) -> np.ndarray:
@@ -73,11 +64,17 @@ def _scores(points: np.ndarray, labels: np.ndarray, block_pts, block_lab) -> np.
 
 
 def silhouette_scores(
-    sample: DataFrame, point_cols: Sequence[str], label: str, key: str
+    sample: DataFrame, point_cols: Sequence[str], label: str, key: str, others: DataFrame | None = None
 ) -> DataFrame:
-    """Per sampled point: ``key`` and its silhouette ``s`` within the sample."""
+    """Per sampled point: ``key`` and its silhouette ``s``.
+
+    Points are compared with the sample and with ``others``, more points from
+    clusters of which the sample holds few.
+    """
     spark = sample.sparkSession
     rows = sample.select(key, label, *point_cols).collect()
+    if rows and others is not None:
+        rows += others.select(key, label, *point_cols).collect()
     if not rows:
         raise ValueError("silhouette of an empty sample")
     labels = np.array([r[label] for r in rows], dtype=np.int64)
@@ -121,3 +118,30 @@ def silhouette(
     return sample.sparkSession.createDataFrame(
         [(int(row["sampled"]), float(row["silhouette"]), int(n_clusters))], schema
     )
+
+
+def estimate(
+    points: DataFrame, point_cols: Sequence[str], label: str, key: str, sample_size: int, seed: int
+) -> DataFrame:
+    """One row: ``customers``, non-empty ``clusters`` and the estimated mean ``silhouette``.
+
+    Clusters are counted over all points. Those that the sample holds fewer
+    than ``LEAST_MEMBERS`` points of lend up to as many more to compare with.
+    """
+    sizes = {r[label]: r["count"] for r in points.groupBy(label).count().collect()}  # a row per cluster
+    if len(sizes) < 2:
+        raise ValueError("silhouette needs at least two non-empty clusters")
+    sample = hash_sample(points, key, sample_size, seed)
+    sampled = {r[label]: r["count"] for r in sample.groupBy(label).count().collect()}
+    rare = [c for c, n in sizes.items() if sampled.get(c, 0) < min(n, LEAST_MEMBERS)]
+    others = None
+    for cluster in rare:
+        members = points.where(F.col(label) == cluster).join(sample.select(key), key, "left_anti")
+        more = hash_sample(members, key, LEAST_MEMBERS, seed)
+        others = more if others is None else others.unionByName(more)
+    scores = silhouette_scores(sample, point_cols, label, key, others)
+    return scores.agg(
+        F.lit(sum(sizes.values())).cast("long").alias("customers"),
+        F.lit(len(sizes)).cast("long").alias("clusters"),
+        F.avg("s").alias("silhouette"),
+    )

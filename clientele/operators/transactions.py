@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from clientele import settings
 from clientele.functions.columns import nan_to_null, parse_day
-from clientele.functions.joins import broadcast_if_bounded
 
 TRANSACTION_COLUMNS = (
     "customer_id",
@@ -44,31 +43,19 @@ def normalize_purchase_lines(purchase_lines: DataFrame) -> DataFrame:
     )
 
 
-def enrich_category(
-    lines: DataFrame,
-    categories: DataFrame,
-    max_broadcast_rows: int = settings.BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def enrich_category(lines: DataFrame, categories: DataFrame) -> DataFrame:
     """Left-join lines to ``(article_id, category)``.
 
     A line whose article appears n times in the catalogue yields n rows; a
-    line with an unknown article keeps a NULL category.
+    line with an unknown article keeps a NULL category. Spark broadcasts the
+    two columns while their bytes are below its own threshold.
     """
-    dim = broadcast_if_bounded(categories, max_broadcast_rows)
-    return lines.join(dim, "article_id", "left").select(*TRANSACTION_COLUMNS)
+    return lines.join(categories, "article_id", "left").select(*TRANSACTION_COLUMNS)
 
 
-def transactions(
-    purchase_lines: DataFrame,
-    articles: DataFrame,
-    max_broadcast_rows: int = settings.BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def transactions(purchase_lines: DataFrame, articles: DataFrame) -> DataFrame:
     """The canonical transactions table built from the raw exports."""
-    return enrich_category(
-        normalize_purchase_lines(purchase_lines),
-        article_categories(articles),
-        max_broadcast_rows,
-    )
+    return enrich_category(normalize_purchase_lines(purchase_lines), article_categories(articles))
 
 
 def window_split(

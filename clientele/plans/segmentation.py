@@ -72,7 +72,7 @@ def fixed_center_segments(features: DataFrame, centers: DataFrame) -> DataFrame:
 @dataclass
 class Segmentation:
     segments: DataFrame
-    silhouette: float
+    silhouette: DataFrame
     profile: DataFrame
 
 
@@ -99,8 +99,5 @@ def kmeans_segmentation(
     segments = add_display_and_names(labelled, "cluster").select(*SEGMENT_COLUMNS)
     sinks.write_table(segments, output_path)
     saved = sinks.read_table(features.sparkSession, output_path)
-    sample = silhouette.hash_sample(
-        labelled.select("customer_id", "cluster", *Z_COLUMNS), "customer_id", sample_size, seed
-    )
-    score = silhouette.silhouette(sample, Z_COLUMNS, "cluster", "customer_id").first()
-    return Segmentation(saved, float(score["silhouette"]), segment_profile(saved))
+    score = silhouette.estimate(labelled, Z_COLUMNS, "cluster", "customer_id", sample_size, seed)
+    return Segmentation(saved, score, segment_profile(saved))

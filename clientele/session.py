@@ -31,6 +31,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def result_path(spark: SparkSession, name: str) -> str:
+    """Where the current version of a result table lies; each run replaces it."""
+    return f"{checkpoint_root(spark)}/results/{name}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and cut its lineage.
 

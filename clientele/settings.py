@@ -45,7 +45,3 @@ HISTOGRAM_BINS = 40
 # Relative and absolute tolerance when reconciling monetary amounts.
 MONETARY_RTOL = 1e-5
 MONETARY_ATOL = 1e-6
-
-# The article catalogue is broadcast to the purchase lines only when it has
-# at most this many rows; a larger catalogue is joined with a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000

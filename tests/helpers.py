@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-PROJECT_TABLES = ("purchase_lines", "shoppers", "articles", "segment_centers")
+PROJECT_TABLES = ("purchase_lines", "shoppers", "articles", "segment_centers", "basket_lines")
 ORDER_TABLES = ("lineitem", "orders", "part", "customer")
 
 

@@ -5,7 +5,7 @@ import io
 
 from clientele import settings
 from clientele.catalog import features as jobs
-from clientele.catalog import order_lines
+from clientele.catalog import ltv_data, order_lines
 from clientele.operators import features
 from clientele.operators import transactions as tx
 from clientele.sources import tables
@@ -47,12 +47,5 @@ def test_features_do_not_depend_on_partitioning(spark, sf001):
     assert_same_rows(a, b, rel=1e-12, abs_=1e-9, label="repartitioned")
 
 
-def test_coded_top_category_is_hash_aggregated_and_equal(spark, odd_dir):
-    from clientele.catalog.common import load_category_codes
-
-    lines = tx.transactions(tables.purchase_lines(spark, odd_dir), tables.articles(spark, odd_dir))
-    codes = load_category_codes(spark, odd_dir)
-    coded = features.customer_features(lines, settings.AS_OF, codes)
-    plain = features.customer_features(lines, settings.AS_OF)
-    assert "SortAggregate" not in plan_of(coded)
-    assert_same_rows(coded.collect(), plain.collect(), label="coded top category")
+def test_day_window_reaches_the_scan(spark, sf001):
+    assert "GreaterThan(t_dat,2020-06-30), LessThanOrEqual(t_dat,2020-09-22)" in plan_of(ltv_data.future_spend(spark, sf001))
