@@ -79,14 +79,18 @@ def ltv_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ltv_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least-squares model refitted on all training customers and applied to each."""
-    data = _data(spark, data_dir)
+def linear_scores(data: DataFrame) -> DataFrame:
+    """Least-squares model fitted on all customers of a saved training table and applied to each."""
     return reg.fit_linear(data, "future_spend").predict(data, "predicted_ltv").select(
         *SCORE_COLUMNS
     )
 
 
+def ltv_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares model refitted on all training customers and applied to each."""
+    return linear_scores(_data(spark, data_dir))
+
+
 def ltv_gbt_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted model refitted on all training customers and applied to each."""
     data = _data(spark, data_dir)

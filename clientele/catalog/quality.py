@@ -78,8 +78,7 @@ FROM purchase_lines
 def reconcile_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-time RFM (left) against all-line RFM (right), per customer."""
     lines = load_transactions(spark, data_dir)
-    left = feat.point_in_time_rfm(lines, settings.AS_OF)
-    right = feat.rfm(lines, settings.AS_OF)
+    left, right = feat.rfm_with_and_without_later_lines(lines, settings.AS_OF)
     return quality.reconcile(
         left, right, "customer_id", ["recency", "frequency"], ["monetary"]
     )
@@ -108,7 +107,7 @@ def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     as the current ``mismatch_sample`` table.
     """
     lines = load_transactions(spark, data_dir)
-    left, right = feat.point_in_time_rfm(lines, settings.AS_OF), feat.rfm(lines, settings.AS_OF)
+    left, right = feat.rfm_with_and_without_later_lines(lines, settings.AS_OF)
     compared = materialize(
         quality.reconcile(left, right, "customer_id", ["recency", "frequency"], ["monetary"])
     )

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clientele import settings
 from clientele.catalog import ltv_models, segments
+from clientele.catalog.common import load_transactions
 from clientele.catalog.ltv_data import LTV_TRAINING_SET_SQL, ltv_training_set
 from clientele.catalog.segments import NEAREST_CENTER_LABELS_SQL, SEGMENT_NAMES_SQL
+from clientele.operators import features as feat
 from clientele.operators import keys, reports
+from clientele.plans import segmentation
+from clientele.session import materialize
 from clientele.sources import tables
 
 
@@ -29,30 +33,30 @@ SELECT customer_id, ROW_NUMBER() OVER (ORDER BY customer_id) AS position FROM t
 """
 
 
+def _segments_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Named segments and forecast of all customers, from one pass over the purchase lines."""
+    measures = materialize(feat.period_measures(feat.line_measures(load_transactions(spark, data_dir))))
+    features = feat.features_from_rollup(feat.category_rollup(measures), settings.AS_OF)
+    scores = ltv_models.linear_scores(materialize(feat.ltv_training_set_from_measures(measures)))
+    return segmentation.fixed_center_segments(features, tables.segment_centers(spark, data_dir)), scores
+
+
 def lookup(spark: SparkSession, data_dir: str, requested: DataFrame) -> DataFrame:
     """Segment, cutoff recency and frequency, and predicted spend of requested ids."""
-    return reports.customer_lookup(
-        requested,
-        ltv_models.ltv_linear_scores(spark, data_dir),
-        segments.fixed_center_segments(spark, data_dir),
-    )
+    named, scores = _segments_and_scores(spark, data_dir)
+    return reports.customer_lookup(requested, scores, named)
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features, segment, forecast and register attributes in one row per customer."""
-    return reports.customer_360(
-        segments.fixed_center_segments(spark, data_dir),
-        ltv_models.ltv_linear_scores(spark, data_dir),
-        tables.shoppers(spark, data_dir),
-    )
+    named, scores = _segments_and_scores(spark, data_dir)
+    return reports.customer_360(named, scores, tables.shoppers(spark, data_dir))
 
 
 def segment_ltv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment: scored customers, share who returned, mean actual and predicted spend."""
-    return reports.segment_ltv_summary(
-        ltv_models.ltv_linear_scores(spark, data_dir),
-        segments.fixed_center_segments(spark, data_dir),
-    )
+    named, scores = _segments_and_scores(spark, data_dir)
+    return reports.segment_ltv_summary(scores, named)
 
 
 def segment_demographics(spark: SparkSession, data_dir: str) -> DataFrame:

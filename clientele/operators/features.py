@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clientele import settings
 from clientele.functions.columns import days_between
+from clientele.session import materialize
 
 
 def _known_customer(lines: DataFrame) -> DataFrame:
@@ -53,6 +54,27 @@ def point_in_time_rfm(lines: DataFrame, as_of: dt.date = settings.AS_OF) -> Data
     return rfm(lines.where(F.col("date") <= F.lit(as_of)), as_of)
 
 
+def rfm_with_and_without_later_lines(
+    lines: DataFrame, as_of: dt.date = settings.AS_OF
+) -> tuple[DataFrame, DataFrame]:
+    """``point_in_time_rfm`` and ``rfm`` of the same lines, from one aggregation."""
+    later = F.coalesce(F.col("date") > F.lit(as_of), F.lit(True))
+    sums = materialize(
+        _known_customer(lines).groupBy("customer_id", later.alias("later")).agg(
+            F.max("date").alias("date"), F.count(F.lit(1)).alias("lines"), F.sum("price").alias("spend")
+        )
+    )
+
+    def table(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(
+            days_between(as_of, F.max("date")).alias("recency"),
+            F.sum("lines").alias("frequency"),
+            _money(F.sum("spend")).alias("monetary"),
+        )
+
+    return table(sums.where("not later")), table(sums)
+
+
 def rfm_for_customers(customers: DataFrame, rfm_table: DataFrame) -> DataFrame:
     """RFM for every row of a customer list.
 
@@ -168,6 +190,27 @@ def day_offsets(lines: DataFrame, epoch: dt.date = settings.EPOCH) -> DataFrame:
 # Lifetime-value features ------------------------------------------------
 
 
+def period_measures(
+    measures: DataFrame,
+    cutoff: dt.date = settings.CUTOFF,
+    target_end: dt.date = settings.TARGET_END,
+) -> DataFrame:
+    """Line measures summed per customer, category and period.
+
+    The periods are history, target window and later. None crosses the end of
+    a window, so its last day stands for all its lines, and features of all
+    lines and the forecast's training set can both be taken from the result.
+    """
+    date = F.col("date")
+    period = F.when(date <= F.lit(cutoff), 0).when(date <= F.lit(target_end), 1).otherwise(2)
+    return measures.groupBy("customer_id", "category", period.alias("period")).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("priced_lines").alias("priced_lines"),
+        F.sum("spend").alias("spend"),
+        F.max("date").alias("date"),
+    ).drop("period")
+
+
 def window_rollup(
     measures: DataFrame,
     cutoff: dt.date = settings.CUTOFF,

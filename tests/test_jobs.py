@@ -2,9 +2,10 @@
 
 import pytest
 
-from clientele.catalog import segments
+from clientele.catalog import ltv_models, quality, reports, segments
 from clientele.operators import regression, silhouette
 from clientele.session import result_path
+from tests.helpers import assert_matches_sql, assert_same_rows
 
 
 def test_rare_cluster_missing_from_the_sample_still_counts(spark):
@@ -27,3 +28,36 @@ def test_segmentation_replaces_its_table_and_profiles_all_customers(spark, sf001
     stored = spark.read.parquet(result_path(spark, "customer_segments"))
     assert stored.count() == first == sum(r["n_customers"] for r in profile)
     assert profile[0]["segment_name"] == "Loyal High-Spenders"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_wide_customer_rows_agree_with_segments_and_scores(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    named = segments.fixed_center_segments(spark, data_dir)
+    scores = ltv_models.ltv_linear_scores(spark, data_dir)
+    wide = reports.customer_360(spark, data_dir).dropDuplicates(["customer_id"])
+    shared = ["customer_id", "recency", "frequency", "monetary", "category_diversity", "top_category", "segment_name"]
+    assert_same_rows(wide.select(shared).collect(), named.select(shared).collect(), rel=1e-6, label="segments")
+    forecast = ["customer_id", "future_spend", "predicted_ltv"]
+    found = wide.where("predicted_ltv is not null").select(forecast)
+    assert_same_rows(found.collect(), scores.select(forecast).collect(), rel=1e-6, abs_=1e-6, label="scores")
+    summary = reports.segment_ltv_summary(spark, data_dir).collect()
+    assert sum(r["customers"] for r in summary) == scores.count()
+
+
+def test_lookup_gives_one_row_per_known_id(spark, sf001):
+    known = ltv_models.ltv_linear_scores(spark, sf001).orderBy("customer_id").first()
+    asked = spark.createDataFrame([(known["customer_id"],), (known["customer_id"],), ("no such id",)], "customer_id string")
+    (row,) = reports.lookup(spark, sf001, asked).collect()
+    assert (row["customer_id"], row["recency"], row["frequency"]) == known[:3]
+    assert row["segment_name"] != "N/A"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reconciliation_matches_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    for job, sql in (
+        (quality.reconcile_feature_tables, quality.RECONCILE_FEATURE_TABLES_SQL),
+        (quality.reconcile_summary, quality.RECONCILE_SUMMARY_SQL),
+    ):
+        assert_matches_sql(job(spark, data_dir), data_dir, sql, rel=1e-6, abs_=1e-6, label=job.__name__)
