@@ -179,16 +179,9 @@ def customer_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     split = dt.date.fromisoformat(UPSERT_SPLIT_DAY)
     lines = load_transactions(spark, data_dir)
     store = scratch_path(spark, "feature-store")
-    feature_store.apply_batch(lines.where(F.col("date") <= F.lit(split)), store, "initial")
-    feature_store.apply_batch(
-        lines.where(F.col("date") > F.lit(split)), store, f"after-{UPSERT_SPLIT_DAY}"
-    )
-    return feature_store.publish(
-        spark,
-        store,
-        f"{store}/customer_features",
-        settings.AS_OF,
-    )
+    feature_store.apply_batch(lines.where(F.col("date") <= F.lit(split)), store, 1)
+    feature_store.apply_batch(lines.where(F.col("date") > F.lit(split)), store, 2)
+    return feature_store.current_features(spark, store)
 
 
 CUSTOMER_FEATURES_UPSERT_SQL = CUSTOMER_FEATURES_SQL

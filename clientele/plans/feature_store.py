@@ -1,11 +1,9 @@
 """A customer feature table refreshed by merging new batches of lines.
 
-The stored state is the ``(customer, category)`` roll-up of line measures,
-kept as one partition per applied batch. Merging a batch writes that
-batch's roll-up into its own partition (replacing it if the batch is
-applied again, so re-applying changes nothing); features are then folded
-from the roll-up, whose size follows customers times categories rather
-than lines, so history is never re-read.
+The store keeps two tables that are updated by customer: the ``(customer,
+category)`` roll-up of line measures, and the features folded from it. A batch
+adds its roll-up to the stored one and then replaces the features of the
+customers it names, so history is never read again.
 """
 
 from __future__ import annotations
@@ -13,45 +11,40 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clientele import settings
 from clientele.operators import features as feat
-from clientele.sources import sinks
-
-
-def rollup_path(store: str) -> str:
-    return f"{store.rstrip('/')}/category_rollup"
-
-
-def apply_batch(lines: DataFrame, store: str, batch: str) -> None:
-    """Merge the lines of one batch into the store under the name ``batch``."""
-    rollup = feat.category_rollup(feat.line_measures(lines))
-    (
-        rollup.withColumn("batch", F.lit(batch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(rollup_path(store))
+from clientele.session import materialize
+from clientele.sources import upserts
+
+ROLLUP = (
+    "customer_id string, category string, lines bigint, priced_lines bigint, spend double, last_date date"
+)
+FEATURES = (
+    "customer_id string, recency int, frequency bigint, monetary double, "
+    "category_diversity bigint, avg_transaction_value double, top_category string"
+)
+
+
+def _path(store: str, table: str) -> str:
+    return f"{store.rstrip('/')}/{table}"
+
+
+def apply_batch(lines: DataFrame, store: str, batch: int, as_of: dt.date = settings.AS_OF) -> None:
+    """Merge the lines of a batch into the store.
+
+    Batches are numbered in ascending order. Applying one again changes nothing.
+    """
+    rollup = materialize(feat.category_rollup(feat.line_measures(lines)))
+    upserts.upsert(rollup, _path(store, "rollup"), ROLLUP, "customer_id", batch, feat.category_rollup)
+    stored = upserts.current(lines.sparkSession, _path(store, "rollup"), ROLLUP)
+    changed = stored.join(rollup.select("customer_id").distinct(), "customer_id", "left_semi")
+    upserts.upsert(
+        feat.features_from_rollup(changed, as_of),
+        _path(store, "features"), FEATURES, "customer_id", batch, upserts.latest_totals,
     )
 
 
-def current_features(
-    spark: SparkSession,
-    store: str,
-    as_of: dt.date = settings.AS_OF,
-) -> DataFrame:
-    """Customer features over every batch merged so far, one row per customer."""
-    stored = spark.read.parquet(rollup_path(store)).drop("batch")
-    return feat.features_from_rollup(feat.category_rollup(stored), as_of)
-
-
-def publish(
-    spark: SparkSession,
-    store: str,
-    table: str,
-    as_of: dt.date = settings.AS_OF,
-) -> DataFrame:
-    """Write the current features to ``table`` (replacing it) and read them back."""
-    sinks.write_table(current_features(spark, store, as_of), table)
-    return sinks.read_table(spark, table)
+def current_features(spark: SparkSession, store: str) -> DataFrame:
+    """The stored features over every batch merged so far, one row per customer."""
+    return upserts.current(spark, _path(store, "features"), FEATURES)

@@ -1,0 +1,96 @@
+"""Parquet tables that are updated by key.
+
+Rows are dealt to buckets by a hash of their key, and every bucket has two
+slots. An update rewrites the buckets it touches, each into the slot that does
+not hold its current rows. So the rows an update started from stay intact
+until the next one, and an update repeated after a failure ends the same. The
+table grows with its keys, not with the number of updates.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from clientele.session import materialize
+
+BUCKETS = 32
+
+
+def _stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    schema = f"{schema}, version bigint, bucket int, slot int"
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _versions(rows: DataFrame) -> list[Row]:
+    """The version in each slot in use: at most two rows per bucket."""
+    return rows.groupBy("bucket", "slot").agg(F.max("version").alias("version")).collect()
+
+
+def _in_slots(rows: DataFrame, slots: dict[int, int]) -> DataFrame:
+    """Rows of the named slot of each bucket; files of others are not read."""
+    place = F.col("bucket") * 2 + F.col("slot")
+    return rows.where(place.isin([bucket * 2 + slot for bucket, slot in slots.items()]))
+
+
+def _newest(versions: list[Row]) -> dict[int, int]:
+    return {r["bucket"]: r["slot"] for r in sorted(versions, key=lambda r: r["version"])}
+
+
+def upsert(
+    changed: DataFrame,
+    table: str,
+    schema: str,
+    key: str,
+    version: int,
+    merge: Callable[[DataFrame], DataFrame],
+    buckets: int = BUCKETS,
+) -> None:
+    """Merge ``changed`` into ``table`` as update number ``version``.
+
+    ``merge`` turns the stored and the changed rows of the touched buckets,
+    taken together, into their new rows. Versions ascend: repeating the latest
+    update changes nothing, and an earlier one is ignored. ``buckets`` must
+    stay the same for a table.
+    """
+    stored = _stored(changed.sparkSession, table, schema)
+    versions = _versions(stored)
+    if any(r["version"] > version for r in versions):
+        return
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    changed = materialize(changed.withColumn("bucket", bucket))
+    touched = {r["bucket"] for r in changed.select("bucket").distinct().collect()}
+    slots = {b: s for b, s in _newest([r for r in versions if r["version"] < version]).items() if b in touched}
+    rows = _in_slots(stored, slots).drop("bucket", "slot", "version").unionByName(changed.drop("bucket"))
+    second = F.col("bucket").isin([b for b, s in slots.items() if s == 0])
+    (
+        merge(rows)
+        .select("*", F.lit(version).cast("bigint").alias("version"), bucket.alias("bucket"))
+        .withColumn("slot", F.when(second, 1).otherwise(0))
+        .repartition("bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket", "slot")
+        .parquet(table)
+    )
+
+
+def current(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The table's rows after the latest update; none if it was never written."""
+    stored = _stored(spark, table, schema)
+    return _in_slots(stored, _newest(_versions(stored))).drop("version", "bucket", "slot")
+
+
+def latest_totals(rows: DataFrame) -> DataFrame:
+    """One row per customer: that with most lines, as running totals only grow."""
+    values = [c for c in rows.columns if c != "customer_id"]
+    newest = rows.groupBy("customer_id").agg(F.max_by(F.struct(*values), "frequency").alias("v"))
+    return newest.select("customer_id", "v.*")

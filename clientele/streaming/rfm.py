@@ -3,10 +3,8 @@
 The running aggregate per customer (last day, line count, price sum) is
 Spark's streaming state, saved in the checkpoint with the source offsets.
 In update mode each micro-batch emits the full current values of the
-customers it changed. Those rows are written into the table's partition for
-that batch id, replacing the partition if the batch is replayed after a
-failure; because the values are absolute, a replay writes the same rows.
-Reading the table keeps, per customer, the row of its latest batch.
+customers it changed, which replace their rows in the customer table. A batch
+repeated after a failure writes the same rows.
 
 No watermark is set: a late line changes its customer like any other, so
 the state holds one small row per customer ever seen.
@@ -22,8 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clientele import settings
 from clientele.functions.columns import days_between
+from clientele.sources import upserts
 from clientele.streaming.ingest import enriched_stream
 
+TOTALS = "customer_id string, last_date date, frequency bigint, spend double"
+
 
 def running_rfm_state(lines: DataFrame) -> DataFrame:
     """Streaming aggregate of the RFM measures per customer."""
@@ -39,16 +40,10 @@ def running_rfm_state(lines: DataFrame) -> DataFrame:
 
 
 def upsert_batch(table_dir: str):
-    """foreachBatch writer: changed customers go to the partition of their batch."""
+    """foreachBatch writer: the rows of changed customers replace their earlier ones."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        (
-            changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(table_dir)
-        )
+        upserts.upsert(changed, table_dir, TOTALS, "customer_id", batch_id, upserts.latest_totals)
 
     return write
 
@@ -81,16 +76,10 @@ def start_customer_rfm(
 def read_customer_rfm(
     spark: SparkSession, table_dir: str, as_of: dt.date = settings.AS_OF
 ) -> DataFrame:
-    """The current customer table: each customer's row from its latest batch."""
-    rows = spark.read.parquet(table_dir)
-    latest = rows.groupBy("customer_id").agg(
-        F.max_by(
-            F.struct("last_date", "frequency", "spend"), F.col("batch_id")
-        ).alias("v")
-    )
-    return latest.select(
+    """The current customer table: recency, frequency and monetary value."""
+    return upserts.current(spark, table_dir, TOTALS).select(
         "customer_id",
-        days_between(as_of, F.col("v.last_date")).alias("recency"),
-        F.col("v.frequency").alias("frequency"),
-        F.coalesce(F.col("v.spend"), F.lit(0.0)).alias("monetary"),
+        days_between(as_of, F.col("last_date")).alias("recency"),
+        "frequency",
+        F.coalesce(F.col("spend"), F.lit(0.0)).alias("monetary"),
     )

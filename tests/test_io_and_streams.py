@@ -9,7 +9,7 @@ from clientele import settings
 from clientele.operators import features, keys
 from clientele.operators import transactions as tx
 from clientele.plans import feature_store, ingest
-from clientele.sources import csv_exports, schemas, tables
+from clientele.sources import csv_exports, schemas, tables, upserts
 from clientele.streaming import ingest as stream_ingest
 from clientele.streaming import rfm as stream_rfm
 from tests.helpers import assert_same_rows
@@ -123,10 +123,10 @@ def test_feature_store_merge_is_idempotent(spark, sf001, scratch_dir):
     lines = tx.transactions(tables.purchase_lines(spark, sf001), tables.articles(spark, sf001))
     split = dt.date(2020, 8, 31)
     store = os.path.join(scratch_dir, "store")
-    feature_store.apply_batch(lines.where(F.col("date") <= F.lit(split)), store, "initial")
-    feature_store.apply_batch(lines.where(F.col("date") > F.lit(split)), store, "later")
+    feature_store.apply_batch(lines.where(F.col("date") <= F.lit(split)), store, 1)
+    feature_store.apply_batch(lines.where(F.col("date") > F.lit(split)), store, 2)
     once = feature_store.current_features(spark, store).collect()
-    feature_store.apply_batch(lines.where(F.col("date") > F.lit(split)), store, "later")
+    feature_store.apply_batch(lines.where(F.col("date") > F.lit(split)), store, 2)
     twice = feature_store.current_features(spark, store).collect()
     want = features.customer_features(lines, settings.AS_OF).collect()
     assert_same_rows(once, want, label="merged")
@@ -157,3 +157,27 @@ def test_metrics_round_trip_and_report_rounding(spark, scratch_dir):
     assert sorted(map(tuple, sinks.read_metrics(spark, path).collect())) == sorted(map(tuple, df.collect()))
     report = {r["model"]: (r["rmse"], r["r2"]) for r in sinks.read_metrics(spark, path, 3).collect()}
     assert report == {"Linear Regression": (33.612, 0.562), "Gradient Boosting": (29.342, 0.666)}
+
+
+def test_upserted_table_survives_a_batch_that_failed_after_writing(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "totals")
+
+    def apply(rows, version):
+        changed = spark.createDataFrame(rows, "customer_id string, frequency bigint")
+
+        def add(both):
+            return both.groupBy("customer_id").agg(F.sum("frequency").alias("frequency"))
+
+        upserts.upsert(changed, table, changed_schema, "customer_id", version, add, buckets=2)
+        return dict(map(tuple, upserts.current(spark, table, changed_schema).collect()))
+
+    changed_schema = "customer_id string, frequency bigint"
+    assert upserts.current(spark, table, changed_schema).isEmpty()
+    assert apply([], 0) == {}
+    assert apply([("a", 1), ("b", 2), ("c", 3)], 1) == {"a": 1, "b": 2, "c": 3}
+    for _ in range(2):  # the second time as after a lost acknowledgement
+        assert apply([("a", 10), ("d", 4)], 2) == {"a": 11, "b": 2, "c": 3, "d": 4}
+    for version in range(3, 6):
+        apply([("b", 1)], version)
+    assert apply([("a", 10), ("d", 4)], 2) == {"a": 11, "b": 5, "c": 3, "d": 4}
+    assert spark.read.parquet(table).count() <= 2 * 4
