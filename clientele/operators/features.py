@@ -256,6 +256,20 @@ def ltv_training_set_from_measures(
     target_end: dt.date = settings.TARGET_END,
 ) -> DataFrame:
     """``ltv_training_set`` over pre-aggregated line measures."""
+    return _history_and_target(measures, cutoff, target_end).drop("returned")
+
+
+def churn_training_set(
+    lines: DataFrame,
+    cutoff: dt.date = settings.CUTOFF,
+    target_end: dt.date = settings.TARGET_END,
+) -> DataFrame:
+    """History features at ``cutoff`` and whether the customer ``churned``: bought nothing in the next window."""
+    rows = _history_and_target(line_measures(lines), cutoff, target_end)
+    return rows.withColumn("churned", ~F.col("returned")).drop("future_spend", "returned")
+
+
+def _history_and_target(measures: DataFrame, cutoff: dt.date, target_end: dt.date) -> DataFrame:
     rollup = window_rollup(measures, cutoff, target_end)
     cat = F.col("category")
     agg = rollup.groupBy("customer_id").agg(
@@ -264,6 +278,7 @@ def ltv_training_set_from_measures(
         F.sum("hist_spend").alias("hist_spend"),
         F.count(F.when(F.col("hist_lines") > 0, cat)).alias("category_diversity"),
         F.sum("target_spend").alias("target_spend"),
+        F.sum("target_lines").alias("target_lines"),
     )
     return agg.where(F.col("frequency") > 0).select(
         "customer_id",
@@ -272,6 +287,7 @@ def ltv_training_set_from_measures(
         _money(F.col("hist_spend")).alias("monetary"),
         "category_diversity",
         _money(F.col("target_spend")).alias("future_spend"),
+        (F.coalesce("target_lines", F.lit(0)) > 0).alias("returned"),
     )
 
 

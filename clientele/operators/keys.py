@@ -1,27 +1,34 @@
-"""Dense surrogate keys in sorted key order, without a single-task window."""
+"""Numbering rows in sorted order, without a single-task window."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.session import materialize
 
 
 def dense_keys(values: DataFrame, key: str, index: str, start: int = 0) -> DataFrame:
-    """Number the distinct non-null ``key`` values ``start``, ``start + 1``, ... in sorted order.
+    """Number the distinct non-null ``key`` values ``start``, ``start + 1``, ... in sorted order."""
+    distinct = values.select(key).where(F.col(key).isNotNull()).distinct()
+    return number_rows(distinct, [F.asc(key)], index, start)
+
 
-    A global sort range-partitions the distinct keys; each row is tagged
+def number_rows(rows: DataFrame, order: Sequence[Column], index: str, start: int = 0) -> DataFrame:
+    """Add ``index``: the place of each row in ``order``, counted from ``start``.
+
+    A global sort range-partitions the rows; each is tagged
     with its partition and position, and the tagged table is checkpointed so
     sampled range bounds cannot change between the two reads. Partition
     sizes (one row per partition) give each partition's offset, which is
     broadcast back. The numbering has no gaps and does not depend on the
     partitioning.
     """
-    distinct = values.select(key).where(F.col(key).isNotNull()).distinct()
     tagged = materialize(
-        distinct.orderBy(key).select(
-            key,
+        rows.orderBy(*order).select(
+            "*",
             F.spark_partition_id().alias("__part"),
             F.monotonically_increasing_id().alias("__pos"),
         )
@@ -38,4 +45,4 @@ def dense_keys(values: DataFrame, key: str, index: str, start: int = 0) -> DataF
     # One row per partition: a bounded broadcast.
     joined = tagged.join(F.broadcast(offsets), "__part")
     idx = F.lit(start) + F.col("__offset") + F.col("__pos") - F.col("__first")
-    return joined.select(key, idx.cast("long").alias(index))
+    return joined.select(*rows.columns, idx.cast("long").alias(index))

@@ -12,10 +12,12 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientele import settings
 from clientele.operators import features as feat
+from clientele.operators import keys
 from clientele.operators import regression as reg
 from clientele.session import materialize
 from clientele.sources import sinks
@@ -62,11 +64,20 @@ def holdout_metrics(model_fit, test: DataFrame) -> dict:
     return {"test_customers": row["test_customers"], "rmse": row["rmse"], "r2": row["r2"]}
 
 
+@dataclass
+class Winner:
+    """The better model, fitted on all customers; ``model.predict`` scores features of any day."""
+
+    name: str
+    model: reg.LinearFit | reg.BoostedFit
+    metrics: list[dict]
+
+
 @dataclass
 class Forecast:
     predictions: DataFrame
     comparison: DataFrame
-    best: str
+    winner: Winner
 
 
 def compare_models(
@@ -81,6 +92,36 @@ def compare_models(
     return metrics, reg.select_best(metrics)
 
 
+def fit_winner(data: DataFrame, trees: int = settings.GBT_TREES) -> Winner:
+    """Compare both models on the holdout and refit the better one on all rows of ``data``."""
+    metrics, best = compare_models(data, trees)
+    return Winner(best, fit(best, data, trees), metrics)
+
+
+def spending_tiers(scored: DataFrame, tiers: int = settings.SPENDING_TIERS) -> DataFrame:
+    """Add ``tier``: 1 for the share of customers with the highest ``predicted_ltv``, and so on."""
+    order = [F.desc("predicted_ltv"), F.asc("customer_id")]
+    ranked = materialize(keys.number_rows(scored, order, "__rank"))
+    tier = F.expr(f"cast(1 + {tiers} * __rank div {max(1, ranked.count())} as int)")
+    return ranked.withColumn("tier", tier).drop("__rank")
+
+
+def next_quarter(lines: DataFrame, path: str, as_of: dt.date = settings.AS_OF, trees: int = settings.GBT_TREES) -> DataFrame:
+    """Forecast spend after ``as_of`` with the model learned on the quarter before it; saved at ``path``.
+
+    Training data and current features come from one pass over the lines.
+    Every customer with a line up to ``as_of`` is scored.
+    """
+    cutoff = as_of - dt.timedelta(days=settings.TARGET_DAYS)
+    measures = materialize(feat.period_measures(feat.line_measures(lines), cutoff, as_of))
+    winner = fit_winner(materialize(feat.ltv_training_set_from_measures(measures, cutoff, as_of)), trees)
+    known = feat.category_rollup(measures.where(F.col("date") <= F.lit(as_of)))
+    current = feat.features_from_rollup(known, as_of).select("customer_id", *settings.LTV_FEATURES)
+    scored = winner.model.predict(current.withColumn("model", F.lit(winner.name)), "predicted_ltv")
+    sinks.write_table(spending_tiers(scored), path)
+    return sinks.read_table(lines.sparkSession, path)
+
+
 def comparison_table(spark, metrics: list[dict], best: str) -> DataFrame:
     rows = [(m["model"], m["rmse"], m["r2"], m["model"] == best) for m in metrics]
     return spark.createDataFrame(rows, COMPARISON_SCHEMA)
@@ -96,11 +137,10 @@ def forecast(
 ) -> Forecast:
     """Run the forecast and save ``ltv_predictions`` and the model metrics."""
     data = training_data(lines, cutoff, target_end)
-    metrics, best = compare_models(data, trees)
+    winner = fit_winner(data, trees)
     spark = data.sparkSession
-    comparison = comparison_table(spark, metrics, best)
+    comparison = comparison_table(spark, winner.metrics, winner.name)
     sinks.write_metrics(comparison, metrics_path)
-    winner = fit(best, data, trees)
-    scored = winner.predict(data, "predicted_ltv")
+    scored = winner.model.predict(data, "predicted_ltv")
     sinks.write_table(scored, predictions_path)
-    return Forecast(sinks.read_table(spark, predictions_path), comparison, best)
+    return Forecast(sinks.read_table(spark, predictions_path), comparison, winner)

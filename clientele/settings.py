@@ -14,6 +14,7 @@ AS_OF = dt.date(2020, 9, 22)
 # window is the 84 days after it, ending on TARGET_END (inclusive).
 CUTOFF = dt.date(2020, 6, 30)
 TARGET_END = dt.date(2020, 9, 22)
+TARGET_DAYS = 84
 
 # The five segmentation features, in the order of a centre's coordinates.
 SEGMENT_FEATURES = (
@@ -42,6 +43,10 @@ GBT_TREES = 150
 GBT_DEPTH = 3
 GBT_LEARNING_RATE = 0.1
 HISTOGRAM_BINS = 40
+SPENDING_TIERS = 4
+RECOMMENDATIONS = 3
+# Numbers of segments tried when looking for the best one.
+SEGMENT_COUNTS = range(2, 9)
 # Relative and absolute tolerance when reconciling monetary amounts.
 MONETARY_RTOL = 1e-5
 MONETARY_ATOL = 1e-6
