@@ -1,12 +1,11 @@
-"""Removing repeated runs of lines, found by winnowing.
-
-Fingerprints are picked by winnowing over line hashes: from every stretch of
-``RUN_CHARS`` characters the least line is selected, rare lines counting as
-less than common ones. Any run of whole lines at least that long contains such
-a stretch, so a run that stands in two places has the same fingerprint in both.
-Each fingerprint is matched with the first place of its line, the match is
-extended both ways over equal lines, and runs that are long enough are removed
-where they stand later. Everything is DataFrame code.
+"""Removing repeated runs of lines.
+
+From every line, the shortest stretch of whole lines with ``RUN_CHARS``
+characters is taken forwards, and another one backwards. Any line of a longer
+run lies in such a stretch that is itself part of the run, so comparing
+stretches by hash finds every line of every run that stands in an earlier
+place, with one row per line and direction and without comparing documents in
+pairs. Everything is DataFrame code.
 """
 
 from __future__ import annotations
@@ -26,63 +25,67 @@ def _versioned(docs: DataFrame) -> DataFrame:
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """Every line with its hash, its length and the characters before it in its document."""
-    lines = (
+    """Every line of each document once, with its hash and its length."""
+    return (
         _versioned(docs.select("doc_id", F.col("text").cast("string")))
         .select(*_DOC, F.posexplode(F.split("text", "\n")).alias("line", "content"))
         .select(*_DOC, "line", F.xxhash64("content").alias("hash"), F.length(F.trim("content")).alias("chars"))
         .groupBy(*_DOC, "line").agg(F.first("hash").alias("hash"), F.first("chars").alias("chars"))
     )
-    before = F.sum("chars").over(Window.partitionBy(*_DOC).orderBy("line")) - F.col("chars")
-    return lines.withColumn("at", before.cast("bigint"))
+
+
+def _stretches(lines: DataFrame, run_chars: int, step: int) -> DataFrame:
+    """The shortest stretch of ``run_chars`` from each line, onwards (``step`` 1) or back (-1).
+
+    Returns ``doc_id, version, first_line, last_line, stretch``, the last being
+    a hash of all its lines. Lines with less text ahead have no stretch. Blank
+    lines are hashed together with the next line that has text, so many of
+    them in a row cost no more than other lines.
+    """
+    document = Window.partitionBy(*_DOC)
+    ahead = F.col("line") * step
+    walked = F.sum("chars").over(document.orderBy(ahead)) - F.col("chars")
+    same = Window.partitionBy(*_DOC, "walked")
+    from_text = same.orderBy(-ahead)
+    reach = document.orderBy("walked")
+    rows = (
+        lines.withColumn("walked", walked.cast("bigint"))
+        .withColumn("nth", F.row_number().over(from_text))
+        .withColumn("start", F.bit_xor(F.xxhash64("nth", "hash")).over(from_text))
+        .withColumn("whole", F.when(F.col("nth") == F.count("*").over(same), F.col("start")))
+        .withColumn("rest", F.xxhash64(F.collect_list("whole").over(reach.rangeBetween(1, run_chars - 1))))
+        .withColumn("end", F.max(ahead).over(reach.rangeBetween(0, run_chars - 1)) * step)
+        .withColumn("left", F.sum("chars").over(document) - F.col("walked"))
+        .where(F.col("left") >= run_chars)
+    )
+    return rows.select(
+        *_DOC, F.least("line", "end").alias("first_line"), F.greatest("line", "end").alias("last_line"),
+        F.xxhash64(F.lit(step), "start", "rest").alias("stretch"),
+    )
 
 
 def repeated_runs(docs: DataFrame, run_chars: int = RUN_CHARS) -> DataFrame:
     """Later copies of runs of lines: ``doc_id, version, first_line, last_line``.
 
-    Documents are ordered by id, and lines by their place. A run is matched
-    with the place where its rarest line stands first, and reported if the
-    equal lines around that place have ``run_chars`` characters or more.
+    Documents are ordered by id, and lines by their place. A line is in a run
+    if it belongs to equal lines of ``run_chars`` characters or more that also
+    stand in an earlier place. Runs of a document do not overlap.
     """
-    lines = materialize(line_table(docs))
-    place = F.struct(*_DOC, "line")
+    lines = line_table(docs)
+    stretches = materialize(_stretches(lines, run_chars, 1).unionByName(_stretches(lines, run_chars, -1)))
+    place = F.struct(*_DOC, "first_line")
     first = materialize(
-        lines.where("chars > 0").groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-    )
-    known = lines.join(first, "hash", "left").withColumn(
-        "n", F.when(F.col("chars") == 0, F.lit(2**62)).otherwise(F.coalesce("n", F.lit(1)))
-    )
-    stretch = Window.partitionBy(*_DOC).orderBy("at").rangeBetween(0, run_chars - 1)
-    fingerprints = known.select(
-        *_DOC, F.min(F.struct("n", "hash", "line", "first")).over(stretch).alias("least")
-    ).where("least.first is not null")
-    matches = materialize(
-        fingerprints.select(*_DOC, F.col("least.line").alias("line"), F.col("least.first").alias("first"))
-        .where(F.col("first") < place)
-        .select(
-            *_DOC, F.col("first.doc_id").alias("first_doc"), F.col("first.version").alias("first_version"),
-            (F.col("line") - F.col("first.line")).alias("shift"),
-        )
-        .distinct()
-    )
-    earlier = lines.select(
-        F.col("doc_id").alias("first_doc"), F.col("version").alias("first_version"),
-        F.col("line").alias("first_line"), "hash",
-    )
-    equal = (
-        matches.join(lines.select(*_DOC, "line", "hash", "chars"), _DOC)
-        .withColumn("first_line", F.col("line") - F.col("shift"))
-        .join(earlier, ["first_doc", "first_version", "first_line", "hash"])
+        stretches.groupBy("stretch").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
     )
-    pair = [*_DOC, "first_doc", "first_version", "shift"]
-    run = F.col("line") - F.row_number().over(Window.partitionBy(*pair).orderBy("line"))
+    later = stretches.join(first, "stretch").where(F.col("first") < place).select(*_DOC, "first_line", "last_line")
+    in_order = Window.partitionBy(*_DOC).orderBy("first_line", "last_line")
+    covered = F.max("last_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        equal.withColumn("run", run)
-        .groupBy(*pair, "run")
-        .agg(F.min("line").alias("first_line"), F.max("line").alias("last_line"), F.sum("chars").alias("chars"))
-        .where(F.col("chars") >= run_chars)
-        .select(*_DOC, "first_line", "last_line")
-        .distinct()
+        later.withColumn("starts", F.when(F.col("first_line") <= covered + 1, 0).otherwise(1))
+        .withColumn("run", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*_DOC, "run")
+        .agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"))
+        .drop("run")
     )
 
 
