@@ -18,8 +18,23 @@ from pyspark.sql import functions as F
 
 from clientele.session import materialize
 
-#: Sixteen or more characters of keys, one of them a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,}"
+_QUOTES = "\"'`"
+#: Names of settings that hold secrets, with what may follow them before the ``=`` or ``:``.
+_NAMED = rf"(?i:passw(?:or)?d|passphrase|pwd|secret|token|key)[\w-]{{0,64}}[{_QUOTES}\]]{{0,2}}\s{{0,32}}"
+#: A value ends at its closing quote; without quotes at a space, before closing punctuation or the next setting.
+_VALUE = (
+    rf"(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')"
+    rf"|[^\s{_QUOTES}]+?(?=[,;.)}}\]]{{0,8}}(?:[\s{_QUOTES}]|$)|[&;,][\w.-]{{1,64}}[=:])"
+)
+#: The password of a URL, the value of a named setting, or sixteen or more characters of keys.
+#: The odd groups hold what stands before a password or value.
+CANDIDATE = (
+    r"(://[^\s/:@]*:)([^\s/]+)(?=@)"
+    rf"|(?=[:=])(?<={_NAMED})([:=]++>?\s*+[{_QUOTES}]?+)({_VALUE})"
+    r"|(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,})"
+)
+#: Characters put around findings while a text is split into words.
+_OPEN, _CLOSE = "\x01", "\x02"
 #: Documents in which a word must occur to be in the dictionary.
 DICTIONARY_DOCS = 3
 #: Labelled findings used for training, about.
@@ -46,24 +61,37 @@ def candidates(docs: DataFrame) -> DataFrame:
     ``place`` counts the words before the finding. Only texts with a match are
     split into words. Null texts have no findings.
     """
-    pattern = F.lit(CANDIDATE)
-    parts = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "path", F.split("text", r"\s+").alias("parts"))
+    plain = F.translate("text", _OPEN + _CLOSE, "\x03\x03")
+    marked = docs.where(F.col("text").rlike(CANDIDATE)).select(
+        "doc_id", "path", F.regexp_replace(plain, CANDIDATE, f"$1$3{_OPEN}$2$4$5{_CLOSE}").alias("marked")
+    )
+    parts = marked.select(
+        "doc_id", "path", F.split("marked", r"\s+").alias("parts"),
+        F.regexp_extract_all("marked", F.lit(f"{_OPEN}([^{_CLOSE}]*){_CLOSE}"), F.lit(1)).alias("findings"),
+    )
     hits = F.filter(
         F.transform("parts", lambda w, i: F.struct(i.alias("place"), w.alias("word"))),
-        lambda x: x["word"].rlike(CANDIDATE),
+        lambda x: x["word"].contains(_OPEN),
     )
     near = F.transform(
         hits,
-        lambda x: F.struct(
-            x["place"].alias("place"),
-            x["word"].alias("word"),
-            F.concat_ws(" ", *(F.get("parts", x["place"] + i) for i in (-3, -2, -1, 1))).alias("near"),
+        lambda x: F.array_repeat(
+            F.struct(
+                x["place"].alias("place"),
+                x["word"].alias("word"),
+                F.concat_ws(" ", *(F.get("parts", x["place"] + i) for i in (-3, -2, -1, 1))).alias("near"),
+            ),
+            F.size(F.split(x["word"], _OPEN)) - 1,
         ),
     )
-    rows = parts.select("doc_id", "path", F.inline(near))
+    rows = parts.select(
+        "doc_id", "path", F.inline(F.arrays_zip("findings", F.flatten(near).alias("hit")))
+    ).toDF("doc_id", "path", "finding", "hit")
+    own = F.regexp_replace("hit.word", f"{_OPEN}[^{_CLOSE}]*{_CLOSE}?", " ")
+    in_url = F.when(F.col("hit.word").rlike(f"://[^/]*:{_OPEN}"), F.array(F.lit("://"))).otherwise(F.array().cast("array<string>"))
     return rows.select(
-        "doc_id", "place", "path", F.explode(F.regexp_extract_all("word", pattern, F.lit(0))).alias("finding"),
-        F.concat(_letters(F.col("near")), _letters(F.regexp_replace("word", CANDIDATE, " "))).alias("context"),
+        "doc_id", F.col("hit.place").alias("place"), "path", "finding",
+        F.concat(_letters(F.col("hit.near")), _letters(own), in_url).alias("context"),
     )
 
 
