@@ -25,6 +25,8 @@ from clientele.llm.tables import corpus_table
 SAMPLE_DOCS = 1500
 ROUNDS = 4
 LONGEST = 10
+#: Letters of a word that are learned from at once; longer words are cut.
+CUT = 60
 UNKNOWN = 1e-7
 SMOOTHING = 0.1
 UNDETERMINED = "und"
@@ -114,10 +116,14 @@ def word_scores(pieces: Pieces, table: np.ndarray, texts: list[str]) -> np.ndarr
 
 
 def learn(pieces: Pieces, texts: list[str], counts: np.ndarray) -> np.ndarray:
-    """Piece probabilities of one language from its distinct words. Words over 60 letters are left out."""
-    keep = [i for i, t in enumerate(texts) if len(t) <= 60]
-    blocks = [(part, pieces.arcs(chars), chars.shape[1]) for part, chars in _by_length([texts[i] for i in keep])]
-    weights = counts[keep].astype(float)
+    """Piece probabilities of one language from its distinct words.
+
+    Languages written without spaces have whole sentences as words, so long
+    words are cut into parts of ``CUT`` letters.
+    """
+    parts = [(t[at : at + CUT], n) for t, n in zip(texts, counts) for at in range(0, len(t), CUT)]
+    blocks = [(part, pieces.arcs(chars), chars.shape[1]) for part, chars in _by_length([t for t, _ in parts])]
+    weights = np.array([n for _, n in parts], float)
     chance = np.append(np.full(pieces.size, 1 / pieces.size), 0.0)
     for _ in range(ROUNDS):
         expected = np.zeros(pieces.size + 1)
