@@ -114,8 +114,11 @@ def find_links(
     n, sizes = len(bounds) - 1, np.diff(bounds)
     known, codes = np.unique(ngrams, return_inverse=True)
     everywhere = _index(codes, np.repeat(np.arange(n), sizes), len(known))
-    own = [np.searchsorted(known, p[np.isin(p, known)]) for p in prefixes]
-    starts = _index(np.concatenate(own), np.repeat(np.arange(n), [len(p) for p in own]), len(known))
+    first = np.concatenate(prefixes)
+    rows = np.repeat(np.arange(n), [len(p) for p in prefixes])
+    at = np.minimum(np.searchsorted(known, first), len(known) - 1)
+    at, rows = at[known[at] == first], rows[known[at] == first]
+    starts, own = _index(at, rows, len(known)), np.split(at, np.searchsorted(rows, np.arange(1, n)))
     root, links = root.copy(), []
     for x in range(n):
         shared = np.bincount(_rows_of(own[x], *starts), minlength=n)
