@@ -91,14 +91,18 @@ def ltv_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_scores(_data(spark, data_dir))
 
 
-def ltv_gbt_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted model refitted on all training customers and applied to each."""
-    data = _data(spark, data_dir)
-    return reg.fit_boosted(data, "future_spend").predict(data, "predicted_ltv").select(
+def boosted_scores(data: DataFrame, trees: int = settings.GBT_TREES) -> DataFrame:
+    """Boosted model fitted on all customers of a saved training table and applied to each."""
+    return reg.fit_boosted(data, "future_spend", trees=trees).predict(data, "predicted_ltv").select(
         *SCORE_COLUMNS
     )
 
 
+def ltv_gbt_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted model refitted on all training customers and applied to each."""
+    return boosted_scores(_data(spark, data_dir))
+
+
 def ltv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole forecast; predictions and metrics are saved as the current tables."""
     result = ltv.forecast(

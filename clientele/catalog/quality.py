@@ -76,12 +76,18 @@ FROM purchase_lines
 
 
 def reconcile_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point-in-time RFM (left) against all-line RFM (right), per customer."""
+    """Point-in-time RFM (left) against all-line RFM (right), per customer.
+
+    The sizes of both sides and the customers per status are saved as the
+    current ``reconcile_counts``.
+    """
     lines = load_transactions(spark, data_dir)
     left, right = feat.rfm_with_and_without_later_lines(lines, settings.AS_OF)
-    return quality.reconcile(
-        left, right, "customer_id", ["recency", "frequency"], ["monetary"]
+    compared = materialize(
+        quality.reconcile(left, right, "customer_id", ["recency", "frequency"], ["monetary"])
     )
+    sinks.write_table(quality.reconciliation_summary(compared), result_path(spark, "reconcile_counts"))
+    return compared
 
 
 RECONCILE_FEATURE_TABLES_SQL = f"""

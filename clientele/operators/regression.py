@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele import settings
@@ -148,6 +148,24 @@ def fit_boosted(
     return BoostedFit(tuple(features), float(base), gbt.fit(prepared))
 
 
+def save_fit(spark: SparkSession, fit: LinearFit | BoostedFit, path: str) -> None:
+    """Store a fitted model below ``path``, replacing an earlier one."""
+    boosted = isinstance(fit, BoostedFit)
+    row = (list(fit.features), fit.base, None) if boosted else (list(fit.features), fit.intercept, list(fit.coefficients))
+    figures = spark.createDataFrame([row], "features array<string>, base double, coefficients array<double>")
+    figures.write.mode("overwrite").parquet(f"{path}/figures")
+    if boosted:
+        fit.model.write().overwrite().save(f"{path}/trees")
+
+
+def load_fit(spark: SparkSession, path: str) -> LinearFit | BoostedFit:
+    """The model stored by :func:`save_fit`."""
+    features, base, coefficients = spark.read.parquet(f"{path}/figures").first()
+    if coefficients is None:
+        return BoostedFit(tuple(features), base, GBTRegressionModel.load(f"{path}/trees"))
+    return LinearFit(tuple(features), base, tuple(coefficients))
+
+
 def regression_metrics(
     scored: DataFrame, label: str, prediction: str = "prediction"
 ) -> DataFrame:

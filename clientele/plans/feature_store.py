@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clientele import settings
 from clientele.operators import features as feat
 from clientele.session import materialize
-from clientele.sources import upserts
+from clientele.sources import versions
 
 ROLLUP = (
     "customer_id string, category string, lines bigint, priced_lines bigint, spend double, last_date date"
@@ -36,15 +36,14 @@ def apply_batch(lines: DataFrame, store: str, batch: int, as_of: dt.date = setti
     Batches are numbered in ascending order. Applying one again changes nothing.
     """
     rollup = materialize(feat.category_rollup(feat.line_measures(lines)))
-    upserts.upsert(rollup, _path(store, "rollup"), ROLLUP, "customer_id", batch, feat.category_rollup)
-    stored = upserts.current(lines.sparkSession, _path(store, "rollup"), ROLLUP)
+    versions.merge_version(rollup, _path(store, "rollup"), ROLLUP, batch, feat.category_rollup)
+    stored = versions.current(lines.sparkSession, _path(store, "rollup"), ROLLUP)
     changed = stored.join(rollup.select("customer_id").distinct(), "customer_id", "left_semi")
-    upserts.upsert(
-        feat.features_from_rollup(changed, as_of),
-        _path(store, "features"), FEATURES, "customer_id", batch, upserts.latest_totals,
+    versions.merge_version(
+        feat.features_from_rollup(changed, as_of), _path(store, "features"), FEATURES, batch, versions.latest_totals
     )
 
 
 def current_features(spark: SparkSession, store: str) -> DataFrame:
     """The stored features over every batch merged so far, one row per customer."""
-    return upserts.current(spark, _path(store, "features"), FEATURES)
+    return versions.current(spark, _path(store, "features"), FEATURES)

@@ -51,10 +51,10 @@ def check_days(purchase_lines: DataFrame) -> None:
 def ingest(
     spark: SparkSession, export_dir: str, out_dir: str, fmt: str = "parquet"
 ) -> IngestResult:
-    """Write ``transactions`` and ``customers`` below ``out_dir``, replacing earlier ones.
+    """Write ``transactions``, ``customers`` and ``summary`` below ``out_dir``, replacing earlier ones.
 
-    Returns the written tables and a summary: line count, shopper count,
-    first and last purchase day.
+    The summary holds line count, shopper count, first and last purchase day.
+    It is returned with the written tables.
     """
     lines, shoppers, articles = read_exports(spark, export_dir, fmt)
     check_days(lines)
@@ -64,5 +64,6 @@ def ingest(
     sinks.write_table(shoppers.select(*CUSTOMER_COLUMNS), f"{base}/customers")
     written_tx = sinks.read_table(spark, f"{base}/transactions")
     written_cu = sinks.read_table(spark, f"{base}/customers")
-    row = reports.dataset_summary(written_tx, written_cu).first()
-    return IngestResult(written_tx, written_cu, row.asDict())
+    sinks.write_table(reports.dataset_summary(written_tx, written_cu), f"{base}/summary")
+    summary = sinks.read_table(spark, f"{base}/summary").first()
+    return IngestResult(written_tx, written_cu, summary.asDict())

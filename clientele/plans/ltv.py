@@ -110,11 +110,13 @@ def next_quarter(lines: DataFrame, path: str, as_of: dt.date = settings.AS_OF, t
     """Forecast spend after ``as_of`` with the model learned on the quarter before it; saved at ``path``.
 
     Training data and current features come from one pass over the lines.
-    Every customer with a line up to ``as_of`` is scored.
+    Every customer with a line up to ``as_of`` is scored. The model is kept at
+    ``<path>_model``, where ``regression.load_fit`` finds it for later features.
     """
     cutoff = as_of - dt.timedelta(days=settings.TARGET_DAYS)
     measures = materialize(feat.period_measures(feat.line_measures(lines), cutoff, as_of))
     winner = fit_winner(materialize(feat.ltv_training_set_from_measures(measures, cutoff, as_of)), trees)
+    reg.save_fit(lines.sparkSession, winner.model, f"{path}_model")
     known = feat.category_rollup(measures.where(F.col("date") <= F.lit(as_of)))
     current = feat.features_from_rollup(known, as_of).select("customer_id", *settings.LTV_FEATURES)
     scored = winner.model.predict(current.withColumn("model", F.lit(winner.name)), "predicted_ltv")

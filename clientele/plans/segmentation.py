@@ -93,11 +93,19 @@ def kmeans_segmentation(
     seed: int = settings.SEED,
     sample_size: int = settings.SILHOUETTE_SAMPLE,
 ) -> Segmentation:
-    """Cluster customers with k-means, name the clusters and save the segment table."""
+    """Cluster customers with k-means, name the clusters and save the segment table.
+
+    The silhouette and the profile of the same fit are saved beside it, at
+    ``<output_path>_silhouette`` and ``<output_path>_profile``.
+    """
     z = materialize(standardized_table(features))
     labelled = km.kmeans_labels(z, Z_COLUMNS, k, seed, label="cluster")
     segments = add_display_and_names(labelled, "cluster").select(*SEGMENT_COLUMNS)
     sinks.write_table(segments, output_path)
-    saved = sinks.read_table(features.sparkSession, output_path)
+    spark = features.sparkSession
+    saved = sinks.read_table(spark, output_path)
     score = silhouette.estimate(labelled, Z_COLUMNS, "cluster", "customer_id", sample_size, seed)
-    return Segmentation(saved, score, segment_profile(saved))
+    reports = {"silhouette": score, "profile": segment_profile(saved)}
+    for name, report in reports.items():
+        sinks.write_table(report, f"{output_path}_{name}")
+    return Segmentation(saved, *(sinks.read_table(spark, f"{output_path}_{name}") for name in reports))

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clientele import settings
 from clientele.functions.columns import days_between
-from clientele.sources import upserts
+from clientele.sources import versions
 from clientele.streaming.ingest import enriched_stream
 
 TOTALS = "customer_id string, last_date date, frequency bigint, spend double"
@@ -43,7 +43,7 @@ def upsert_batch(table_dir: str):
     """foreachBatch writer: the rows of changed customers replace their earlier ones."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        upserts.upsert(changed, table_dir, TOTALS, "customer_id", batch_id, upserts.latest_totals)
+        versions.merge_version(changed, table_dir, TOTALS, batch_id, versions.latest_totals)
 
     return write
 
@@ -77,7 +77,7 @@ def read_customer_rfm(
     spark: SparkSession, table_dir: str, as_of: dt.date = settings.AS_OF
 ) -> DataFrame:
     """The current customer table: recency, frequency and monetary value."""
-    return upserts.current(spark, table_dir, TOTALS).select(
+    return versions.current(spark, table_dir, TOTALS).select(
         "customer_id",
         days_between(as_of, F.col("last_date")).alias("recency"),
         "frequency",

@@ -3,16 +3,19 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clientele import settings
 from clientele.operators import features, keys
 from clientele.operators import transactions as tx
 from clientele.plans import feature_store, ingest
-from clientele.sources import csv_exports, schemas, tables, upserts
+from clientele.sources import csv_exports, schemas, tables, versions
 from clientele.streaming import ingest as stream_ingest
+from clientele.streaming import lapses
 from clientele.streaming import rfm as stream_rfm
-from tests.helpers import assert_same_rows
+from clientele.streaming import sales as stream_sales
+from tests.helpers import assert_matches_sql, assert_same_rows
 
 
 def test_article_csv_reads_by_header_name(spark, scratch_dir):
@@ -159,25 +162,51 @@ def test_metrics_round_trip_and_report_rounding(spark, scratch_dir):
     assert report == {"Linear Regression": (33.612, 0.562), "Gradient Boosting": (29.342, 0.666)}
 
 
-def test_upserted_table_survives_a_batch_that_failed_after_writing(spark, scratch_dir):
-    table = os.path.join(scratch_dir, "totals")
+def test_versions_survive_a_batch_that_failed_after_writing(spark, scratch_dir):
+    table, schema = os.path.join(scratch_dir, "totals"), "customer_id string, frequency bigint"
 
     def apply(rows, version):
-        changed = spark.createDataFrame(rows, "customer_id string, frequency bigint")
-
         def add(both):
             return both.groupBy("customer_id").agg(F.sum("frequency").alias("frequency"))
 
-        upserts.upsert(changed, table, changed_schema, "customer_id", version, add, buckets=2)
-        return dict(map(tuple, upserts.current(spark, table, changed_schema).collect()))
+        versions.merge_version(spark.createDataFrame(rows, schema), table, schema, version, add)
+        return dict(map(tuple, versions.current(spark, table, schema).collect()))
 
-    changed_schema = "customer_id string, frequency bigint"
-    assert upserts.current(spark, table, changed_schema).isEmpty()
+    assert versions.current(spark, table, schema).isEmpty()
     assert apply([], 0) == {}
     assert apply([("a", 1), ("b", 2), ("c", 3)], 1) == {"a": 1, "b": 2, "c": 3}
     for _ in range(2):  # the second time as after a lost acknowledgement
         assert apply([("a", 10), ("d", 4)], 2) == {"a": 11, "b": 2, "c": 3, "d": 4}
+    os.makedirs(f"{table}/version=7")  # a write that never ended
     for version in range(3, 6):
         apply([("b", 1)], version)
     assert apply([("a", 10), ("d", 4)], 2) == {"a": 11, "b": 5, "c": 3, "d": 4}
-    assert spark.read.parquet(table).count() <= 2 * 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_sales_and_lapses_survive_a_stop(spark, data_root, scratch_dir, folder):
+    lines = tables.purchase_lines(spark, f"{data_root}/{folder}")
+    late = F.pmod(F.xxhash64("article_id"), F.lit(3)) == 0
+    landing, sold, visits = (f"{scratch_dir}/{name}" for name in ("landing", "sold", "visits"))
+    for part in (~late, late):
+        lines.where(part).repartition(3).write.mode("append").parquet(landing)
+        stream_sales.start_daily_sales(spark, landing, sold, f"{sold}-progress", 1).awaitTermination()
+        lapses.start_purchase_days(spark, landing, visits, f"{visits}-progress", 2).awaitTermination()
+    data_dir = f"{data_root}/{folder}"
+    assert_matches_sql(stream_sales.read_daily_sales(spark, sold), data_dir, stream_sales.DAILY_SALES_SQL, label="daily sales")
+    assert_matches_sql(lapses.lapse_alerts(spark, visits), data_dir, lapses.LAPSE_ALERTS_SQL, label="lapses")
+
+
+def test_an_alert_is_raised_by_time_and_ends_with_a_purchase(spark, scratch_dir):
+    # Made-up purchases of one customer, every ten days.
+    landing, visits = f"{scratch_dir}/landing", f"{scratch_dir}/visits"
+
+    def alerts(days, as_of):
+        rows = [(day, "c", "0100000001", None, 1) for day in days]
+        spark.createDataFrame(rows, schemas.PURCHASE_LINES).write.mode("append").parquet(landing)
+        lapses.start_purchase_days(spark, landing, visits, f"{visits}-progress").awaitTermination()
+        return [r["alert_date"] for r in lapses.lapse_alerts(spark, visits, as_of).collect()]
+
+    assert alerts(["2020-01-01", "2020-01-11", "2020-01-21"], dt.date(2020, 1, 31)) == []
+    assert alerts([], dt.date(2020, 2, 1)) == [dt.date(2020, 2, 1)]
+    assert alerts(["2020-02-01"], dt.date(2020, 2, 5)) == []
