@@ -95,24 +95,23 @@ class Words:
     whole: np.ndarray
 
 
-def _encode_words(model: BytePairs | Pieces, found: list[bytes], plain: np.ndarray) -> Words:
+def _encode_words(model: BytePairs | Pieces, sizes: np.ndarray, found: list[bytes], plain: np.ndarray) -> Words:
     """Encode each word once, ``plain`` ones many at a time, and check that its bytes come back."""
     groups = [g for g in np.split(np.flatnonzero(plain), range(_JOINED, len(found), _JOINED)) if len(g)]
     groups += [np.array([i]) for i in np.flatnonzero(~plain)]
     begin, counts, whole = np.zeros(len(found), np.int64), np.zeros(len(found), np.int64), np.zeros(len(found), bool)
-    flat, total = [], 0
+    flat, total, lengths = [], 0, np.array([len(word) + 1 for word in found], np.int64)
     while groups:
         again = []
         texts = [b" ".join([found[i] for i in group]) for group in groups]
         for group, text, ids in zip(groups, texts, model.encode([text.decode() for text in texts])):
-            parts = [model.bytes[i] for i in ids]
-            if b"".join(parts) == b" " + text:
-                ends = np.cumsum([len(part) for part in parts])
-                last = np.searchsorted(ends, np.cumsum([len(found[i]) + 1 for i in group])) + 1
+            if b"".join(map(model.bytes.__getitem__, ids)) == b" " + text:
+                ids = np.array(ids, np.int64)
+                last = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum(lengths[group])) + 1
                 begin[group] = total + np.append(0, last[:-1])
                 counts[group] = np.diff(last, prepend=0)
                 whole[group] = True
-                flat.append(np.array(ids, np.int64))
+                flat.append(ids)
                 total += len(ids)
             elif len(group) > 1:
                 again += [np.array([i]) for i in group]
@@ -159,7 +158,7 @@ class PairEncoder:
         plain = low < high
         plain[plain] = _VISIBLE[data[low[plain]]] & _WHOLE[data[high[plain] - 1]]
         found = [data[a:b].tobytes() for a, b in zip(low.tolist(), high.tolist())]
-        self.words = [_encode_words(model, found, plain) for model in self.models]
+        self.words = [_encode_words(model, sizes, found, plain) for model, sizes in zip(self.models, self.sizes)]
 
     def tokens(self, low: int, high: int) -> tuple[Tokens, Tokens]:
         """The tokens of texts ``low`` to ``high`` of the block read last."""
@@ -182,34 +181,32 @@ def align(first: list[int], second: list[int]) -> tuple[np.ndarray, np.ndarray]:
     Both lists ascend and have the same last entry.
     """
     i = j = 0
-    runs = []
-    while i < len(first):
-        start, shift, step = i, j - i, 1
-        while i < len(first) and first[i : i + step] == second[j : j + step]:
-            i, j, step = i + step, j + step, 2 * step
-        while step > 1:  # the run ends within the last slice
-            step //= 2
-            if first[i : i + step] == second[j : j + step]:
-                i, j = i + step, j + step
-        i = min(i, len(first))
-        if i > start:
-            runs.append((start, start + shift, i - start))
-        if i < len(first):
-            x, y = first[i], second[j]
-            while x != y:
-                if x < y:
-                    i += 1
-                    x = first[i]
-                else:
-                    j += 1
-                    y = second[j]
-            runs.append((i, j, 1))
-            i, j = i + 1, j + 1
-    if not runs:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    starts, others, sizes = np.array(runs).T
-    steps = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return np.repeat(starts, sizes) + steps, np.repeat(others, sizes) + steps
+    n, starts, others, sizes = len(first), [], [], []
+    while i < n:
+        x, y = first[i], second[j]
+        while x != y:
+            if x < y:
+                i += 1
+                x = first[i]
+            else:
+                j += 1
+                y = second[j]
+        start, step = i, 1  # both end together here, and perhaps go on in step
+        starts.append(i)
+        others.append(j)
+        i, j = i + 1, j + 1
+        if i < n and first[i] == second[j]:
+            while i < n and first[i : i + step] == second[j : j + step]:
+                i, j, step = i + step, j + step, 2 * step
+            while step > 1:  # the run ends within the last slice
+                step //= 2
+                if first[i : i + step] == second[j : j + step]:
+                    i, j = i + step, j + step
+            i = min(i, n)
+        sizes.append(i - start)
+    lengths = np.array(sizes, np.int64)
+    steps = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return tuple(np.repeat(np.array(at, np.int64), lengths) + steps for at in (starts, others))
 
 
 class GroupText:
