@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clientele.llm.tables import corpus_table
 from clientele.session import scratch_path
+from clientele.sources.versions import stored_versions
 
 SLOTS = 4096
 SHARDS = 8
@@ -69,6 +70,10 @@ class SlotMap:
         rows = self.spark.createDataFrame(list(enumerate(shard_of)), "slot int, shard int")
         rows.coalesce(1).write.mode("error").parquet(f"{self.folder}/version={version}")
 
+    def versions(self) -> list[int]:
+        """Numbers of all stored versions, in order."""
+        return stored_versions(self.spark, self.folder)
+
     def load(self, version: int) -> list[int]:
         rows = self.spark.read.parquet(f"{self.folder}/version={version}").collect()
         return [r["shard"] for r in sorted(rows, key=lambda r: r["slot"])]
@@ -77,17 +82,24 @@ class SlotMap:
 def shard(docs: DataFrame, folder: str, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
     """``docs`` as struct ``document`` with ``virtual_slot``, ``shard`` and ``first``.
 
-    Version 0 of the map in ``folder`` deals the slots in turn; version 1 is
-    rebalanced so that shards hold nearly equal numbers of bytes. ``first`` is
-    the number of rows in earlier slots of the same shard. A null text counts
-    one byte; rows with equal ids share a slot.
+    Version 0 of the map in ``folder`` deals the slots in turn. Each call takes
+    the newest version, moves slots until shards hold nearly equal numbers of
+    bytes, and saves the outcome as the next one. So a table that has grown
+    keeps most rows where they were; the number of slots stays that of the
+    stored map, and slots of shards no longer wanted are dealt to the others.
+    ``first`` is the number of rows in earlier slots of the same shard. A null
+    text counts one byte; rows with equal ids share a slot.
     """
-    used = slot_sizes(docs, slots)
     stored = SlotMap(docs.sparkSession, folder)
-    stored.save(0, [slot % shards for slot in range(slots)])
-    stored.save(1, rebalance(stored.load(0), [used.get(slot, (0, 0))[1] for slot in range(slots)], shards))
+    if not stored.versions():
+        stored.save(0, [slot % shards for slot in range(slots)])
+    newest = stored.versions()[-1]
+    before = [at % shards for at in stored.load(newest)]
+    slots = len(before)
+    used = slot_sizes(docs, slots)
+    stored.save(newest + 1, rebalance(before, [used.get(slot, (0, 0))[1] for slot in range(slots)], shards))
     rows, filled = [], [0] * shards
-    for slot, at in enumerate(stored.load(1)):
+    for slot, at in enumerate(stored.load(newest + 1)):
         rows.append((slot, at, filled[at]))
         filled[at] += used.get(slot, (0, 0))[0]
     places = docs.sparkSession.createDataFrame(rows, "virtual_slot int, shard int, first bigint")
@@ -112,5 +124,6 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(docs: DataFrame, folder: str, shards: int = SHARDS) -> DataFrame:
-    """``docs`` with all their columns, dealt to shards: adds ``assigned_shard``."""
-    return shard(docs, folder, shards).select("document.*", F.col("shard").alias("assigned_shard"))
+    """``docs`` with all their columns, dealt to shards: adds or replaces ``assigned_shard``."""
+    placed = F.col("document").withField("assigned_shard", F.col("shard"))
+    return shard(docs, folder, shards).select(placed.alias("document")).select("document.*")
