@@ -10,10 +10,12 @@
 3. A comparison reads the signatures batch by batch and gives up as soon as
    the posterior probability that the similarity reaches the threshold falls
    below the chosen miss probability. Survivors are verified on full sets.
-4. Candidates that are not linked to their hub may still be linked to each
+4. Texts that are unlike the hub of a bucket may be linked to each other. Among
+   themselves they get new hubs, as many as it takes for each text to be like one.
+5. Candidates that are not linked to their hub may still be linked to each
    other. They are compared with the rest of their bucket in slices of bounded
    size, on the differences between their sets and the hub's.
-5. Connected components of the links give each group its smallest id.
+6. Connected components of the links give each group its smallest id.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from functools import cache, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +43,8 @@ BATCH = 32
 #: Similarity below which a text shares a bucket with its hub by chance.
 CHANCE_PERCENT = 50
 SLICE = 400
+#: Texts left over by the hub of a bucket that look for new hubs at once.
+LEFT_OVER = 1000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,20 +149,63 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
+def _chance(percent: int) -> int:
+    return min(percent, CHANCE_PERCENT)
+
+
+def _settled(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs so similar that every text linked to one of them is more than by chance like the other.
+
+    One minus the similarity is a distance, so this follows from the triangle inequality.
+    """
+    return 100 * (a == b).mean(1) >= 100 + _chance(percent) - percent
+
+
+JUDGED = "hub bigint, hub_set bigint, id bigint, set_a bigint, sketch binary"
+
+
 def _give_up(batches: Iterator[pa.RecordBatch], percent: int, miss: float) -> Iterator[pa.RecordBatch]:
-    """Drop implausible pairs of a hub and a candidate.
+    """Drop implausible pairs of a hub and a candidate, and tell which candidates need another hub.
 
     Where a hub has several candidates, they may be linked to each other. They
-    stay unless they only met the hub by chance; two linked texts of which that
-    is true have nearly always met in other buckets too.
+    stay unless they only met the hub by chance. A candidate that may be linked
+    to one that doesn't stay is left over for a new hub.
     """
     for batch in batches:
         if batch.num_rows:
             hubs, texts = _matrix(batch.column("hub_sketch")), _matrix(batch.column("sketch"))
-            keep = plausible(hubs, texts, percent, miss)
+            near = plausible(hubs, texts, percent, miss)
             several = batch.column("others").to_numpy(zero_copy_only=False) > 1
-            keep |= several & plausible(hubs, texts, min(percent, CHANCE_PERCENT), miss)
-            yield batch.filter(pa.array(keep)).select(["hub", "hub_set", "id", "set_a", "sketch"])
+            near |= several & plausible(hubs, texts, _chance(percent), miss)
+            left = several & ~_settled(hubs, texts, percent)
+            sketch = pc.if_else(pa.array(near), batch.column("sketch"), pa.scalar(None, pa.binary()))
+            judged = batch.select(["hub", "hub_set", "id", "set_a"])
+            judged = judged.append_column("sketch", sketch).append_column("left_over", pa.array(left))
+            yield judged.filter(pa.array(near | left))
+
+
+def _new_hubs(group: pd.DataFrame, percent: int, miss: float) -> pd.DataFrame:
+    """Pairs of a new hub and a candidate among texts that share a band key.
+
+    A text becomes a hub unless it is very similar to an earlier one. So of two
+    linked texts, one is a hub or both are candidates of the same hub.
+    """
+    group = group.sort_values(["id", "set_a"])
+    sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group), -1)
+    hubs, pairs = [0], []
+    for i in range(1, len(group)):
+        known = sketches[hubs]
+        pairs += [(hubs[j], i) for j in np.flatnonzero(plausible(sketches[i], known, _chance(percent), miss))]
+        if not _settled(sketches[i], known, percent).any():
+            hubs.append(i)
+    hub, text = np.array(pairs, np.int64).reshape(-1, 2).T
+    keep = plausible(sketches[hub], sketches[text], percent, miss) | (np.bincount(hub, minlength=1)[hub] > 1)
+    ids, sets = group["id"].to_numpy(), group["set_a"].to_numpy()
+    hub, text = hub[keep], text[keep]
+    return pd.DataFrame(
+        {"hub": ids[hub], "hub_set": sets[hub], "id": ids[text], "set_a": sets[text],
+         "sketch": group["sketch"].to_numpy()[text]}
+    )
 
 
 COMPARED = "hub bigint, hub_set bigint, id bigint, sketch binary, size bigint, linked boolean, difference binary"
@@ -261,10 +309,16 @@ def near_duplicates(
     pairs = (
         stars.join(sketches, "id")
         .join(sketches.toDF("hub", "hub_set", "hub_sketch"), "hub")
-        .mapInArrow(
-            partial(_give_up, percent=percent, miss=miss_probability),
-            "hub bigint, hub_set bigint, id bigint, set_a bigint, sketch binary",
-        )
+        .mapInArrow(partial(_give_up, percent=percent, miss=miss_probability), f"{JUDGED}, left_over boolean")
+    )
+    judged = materialize(pairs)
+
+    def find_hubs(group: pd.DataFrame) -> pd.DataFrame:
+        return _new_hubs(group, percent, miss_probability)
+
+    left_over = _left_over(judged.where("left_over").select("hub", "id"), named)
+    pairs = judged.where("sketch is not null").drop("left_over").unionByName(
+        left_over.applyInPandas(find_hubs, JUDGED).dropDuplicates(["hub", "hub_set", "id", "set_a"])
     )
     compared = materialize(
         pairs.join(docs, "id")
@@ -309,6 +363,25 @@ def _stars(keys: DataFrame) -> DataFrame:
     return stars.join(materialize(stars.groupBy("hub").agg(F.count("*").alias("others"))), "hub")
 
 
+def _left_over(pairs: DataFrame, named: DataFrame):
+    """Texts that the hub of a bucket leaves over, by bucket; crowded buckets in all pairs of their slices."""
+    keys = named.select("id", "keys")
+    rows = (
+        pairs.join(keys, "id").join(keys.toDF("hub", "hub_keys"), "hub")
+        .select("id", F.explode(F.array_intersect("keys", "hub_keys")).alias("key")).distinct()
+    )
+    rows = materialize(rows)
+    slices = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    slices = slices.select("key", F.ceil(F.col("n") / LEFT_OVER).cast("int").alias("slices"))
+    own = F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")
+    return (
+        rows.join(slices, "key")
+        .select("key", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other"))
+        .join(named.select("id", "set_a", "sketch"), "id")
+        .groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
+
+
 def _rest(compared: DataFrame):
     """Slices of each star that hold candidates without a link to the hub, and all they may be linked to."""
     stars = materialize(
