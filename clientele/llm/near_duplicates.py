@@ -187,17 +187,21 @@ def _give_up(batches: Iterator[pa.RecordBatch], percent: int, miss: float) -> It
 def _new_hubs(group: pd.DataFrame, percent: int, miss: float) -> pd.DataFrame:
     """Pairs of a new hub and a candidate among texts that share a band key.
 
-    A text becomes a hub unless it is very similar to an earlier one. So of two
-    linked texts, one is a hub or both are candidates of the same hub.
+    A text becomes a hub unless it is very similar to an earlier one. Two texts
+    that may be linked are candidates of the same hub, or a pair of their own.
     """
     group = group.sort_values(["id", "set_a"])
     sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group), -1)
-    hubs, pairs = [0], []
+    hub_of, hubs, pairs = np.arange(len(group)), [0], []
     for i in range(1, len(group)):
-        known = sketches[hubs]
-        pairs += [(hubs[j], i) for j in np.flatnonzero(plausible(sketches[i], known, _chance(percent), miss))]
-        if not _settled(sketches[i], known, percent).any():
+        like = np.flatnonzero(_settled(sketches[i], sketches[hubs], percent))
+        if len(like):
+            hub_of[i] = hubs[like[0]]
+            pairs.append((hub_of[i], i))
+        else:
             hubs.append(i)
+        linked = np.flatnonzero(plausible(sketches[i], sketches[:i], percent, miss))
+        pairs += [(j, i) for j in linked if hub_of[j] != hub_of[i]]
     hub, text = np.array(pairs, np.int64).reshape(-1, 2).T
     keep = plausible(sketches[hub], sketches[text], percent, miss) | (np.bincount(hub, minlength=1)[hub] > 1)
     ids, sets = group["id"].to_numpy(), group["set_a"].to_numpy()
