@@ -25,7 +25,7 @@ from clientele.llm.tables import corpus_table
 SAMPLE_DOCS = 1500
 ROUNDS = 4
 LONGEST = 10
-#: Letters of a word that are learned from at once; longer words are cut.
+#: Letters of a word that are learned from or scored at once; longer words are cut.
 CUT = 60
 UNKNOWN = 1e-7
 SMOOTHING = 0.1
@@ -107,11 +107,15 @@ def _forward(pieces: Pieces, arcs: dict, n: int, table: np.ndarray) -> tuple[np.
 
 
 def word_scores(pieces: Pieces, table: np.ndarray, texts: list[str]) -> np.ndarray:
-    """Log probability of each word in each language, summed over its segmentations."""
-    out = np.zeros((len(texts), table.shape[1]))
-    for part, chars in _by_length(texts):
+    """Log probability of each word in each language, summed over its segmentations.
+
+    Long words are scored in the parts that :func:`learn` cuts them into.
+    """
+    parts = [(i, t[at : at + CUT]) for i, t in enumerate(texts) for at in range(0, len(t), CUT)]
+    word, out = np.array([i for i, _ in parts], np.int64), np.zeros((len(texts), table.shape[1]))
+    for part, chars in _by_length([t for _, t in parts]):
         total, log = _forward(pieces, pieces.arcs(chars), chars.shape[1], table)
-        out[part] = np.log(total[-1]) + log
+        np.add.at(out, word[part], np.log(total[-1]) + log)
     return out
 
 
