@@ -114,16 +114,19 @@ def features(found: DataFrame, words: DataFrame) -> DataFrame:
     )
 
 
-def train(labelled: DataFrame, words: DataFrame, max_labelled: int = MAX_LABELLED) -> PipelineModel:
+def train(labelled: DataFrame, words: DataFrame, max_labelled: int = MAX_LABELLED) -> PipelineModel | None:
     """Fit the forest on ``labelled (doc_id, text, path, is_secret)``, texts with one finding each.
 
     Of a larger table about ``max_labelled`` rows are used, chosen by hash.
+    Without labelled findings there is no forest, and None is returned.
     """
     labelled = labelled.where("is_secret is not null")
     share = max_labelled / max(1, labelled.count())
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     labels = sample.select("doc_id", F.col("is_secret").cast("double").alias("label"))
     rows = materialize(features(materialize(candidates(sample)), words).join(labels, "doc_id"))
+    if rows.isEmpty():
+        return None
     numbers = ["length", "transitions", "digits", "coverage"]
     return Pipeline(
         stages=[
@@ -134,12 +137,19 @@ def train(labelled: DataFrame, words: DataFrame, max_labelled: int = MAX_LABELLE
     ).fit(rows)
 
 
-def find_secrets(docs: DataFrame, model: PipelineModel, words: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, model: PipelineModel | None, words: DataFrame) -> DataFrame:
     """Every candidate of ``docs (doc_id, text, path)`` with the forest's verdict.
 
     Returns ``doc_id, place, finding, probability, is_secret``. A document
-    without candidates has no row.
+    without candidates has no row. Without a model all candidates are returned,
+    with a null verdict.
     """
-    scored = model.transform(features(materialize(candidates(docs)), words))
-    chance = vector_to_array("probability")[1]
+    found = materialize(candidates(docs))
+    if model is None:
+        return found.select(
+            "doc_id", "place", "finding",
+            F.lit(None).cast("double").alias("probability"), F.lit(None).cast("boolean").alias("is_secret"),
+        )
+    scored = model.transform(features(found, words))
+    chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
     return scored.select("doc_id", "place", "finding", chance.alias("probability"), (chance >= 0.5).alias("is_secret"))
