@@ -164,12 +164,22 @@ def _settled(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 JUDGED = "hub bigint, hub_set bigint, id bigint, set_a bigint, sketch binary"
 
 
-def _give_up(batches: Iterator[pa.RecordBatch], percent: int, miss: float) -> Iterator[pa.RecordBatch]:
+def _shared_bands(a: np.ndarray, b: np.ndarray, rows: int) -> pa.Array:
+    """For each pair of signatures, a key for every band in which they agree."""
+    a, b = (x.reshape(len(x), -1, rows) for x in (a, b))
+    pair, band = np.nonzero((a == b).all(2))
+    keys = words.mix(a[pair, band].astype(np.uint64) * _odd(6, rows) + _odd(7, rows)).sum(1, dtype=np.uint64)
+    bounds = np.searchsorted(pair, np.arange(len(a) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(words.mix(keys + band.astype(np.uint64)).astype(np.int64)))
+
+
+def _give_up(batches: Iterator[pa.RecordBatch], percent: int, miss: float, rows: int) -> Iterator[pa.RecordBatch]:
     """Drop implausible pairs of a hub and a candidate, and tell which candidates need another hub.
 
     Where a hub has several candidates, they may be linked to each other. They
     stay unless they only met the hub by chance. A candidate that may be linked
-    to one that doesn't stay is left over for a new hub.
+    to one that doesn't stay is left over for a new hub, in the buckets it shares
+    with this one.
     """
     for batch in batches:
         if batch.num_rows:
@@ -178,9 +188,10 @@ def _give_up(batches: Iterator[pa.RecordBatch], percent: int, miss: float) -> It
             several = batch.column("others").to_numpy(zero_copy_only=False) > 1
             near |= several & plausible(hubs, texts, _chance(percent), miss)
             left = several & ~_settled(hubs, texts, percent)
-            sketch = pc.if_else(pa.array(near), batch.column("sketch"), pa.scalar(None, pa.binary()))
-            judged = batch.select(["hub", "hub_set", "id", "set_a"])
-            judged = judged.append_column("sketch", sketch).append_column("left_over", pa.array(left))
+            shared = _shared_bands(hubs, texts, rows)
+            judged = batch.select(["hub", "hub_set", "id", "set_a", "sketch"])
+            judged = judged.append_column("near", pa.array(near))
+            judged = judged.append_column("buckets", pc.if_else(pa.array(left), shared, pa.scalar(None, shared.type)))
             yield judged.filter(pa.array(near | left))
 
 
@@ -313,16 +324,18 @@ def near_duplicates(
     pairs = (
         stars.join(sketches, "id")
         .join(sketches.toDF("hub", "hub_set", "hub_sketch"), "hub")
-        .mapInArrow(partial(_give_up, percent=percent, miss=miss_probability), f"{JUDGED}, left_over boolean")
+        .mapInArrow(
+            partial(_give_up, percent=percent, miss=miss_probability, rows=band_rows),
+            f"{JUDGED}, near boolean, buckets array<bigint>",
+        )
     )
     judged = materialize(pairs)
 
     def find_hubs(group: pd.DataFrame) -> pd.DataFrame:
         return _new_hubs(group, percent, miss_probability)
 
-    left_over = _left_over(judged.where("left_over").select("hub", "id"), named)
-    pairs = judged.where("sketch is not null").drop("left_over").unionByName(
-        left_over.applyInPandas(find_hubs, JUDGED).dropDuplicates(["hub", "hub_set", "id", "set_a"])
+    pairs = judged.where("near").drop("near", "buckets").unionByName(
+        _left_over(judged).applyInPandas(find_hubs, JUDGED).dropDuplicates(["hub", "hub_set", "id", "set_a"])
     )
     compared = materialize(
         pairs.join(docs, "id")
@@ -367,21 +380,21 @@ def _stars(keys: DataFrame) -> DataFrame:
     return stars.join(materialize(stars.groupBy("hub").agg(F.count("*").alias("others"))), "hub")
 
 
-def _left_over(pairs: DataFrame, named: DataFrame):
-    """Texts that the hub of a bucket leaves over, by bucket; crowded buckets in all pairs of their slices."""
-    keys = named.select("id", "keys")
-    rows = (
-        pairs.join(keys, "id").join(keys.toDF("hub", "hub_keys"), "hub")
-        .select("id", F.explode(F.array_intersect("keys", "hub_keys")).alias("key")).distinct()
+def _left_over(judged: DataFrame):
+    """Texts that the hub of a bucket leaves over, by bucket; crowded buckets in all pairs of their slices.
+
+    Where all of them stay with the hub nevertheless, they are compared there and need no other.
+    """
+    rows = materialize(
+        judged.select("id", "set_a", "sketch", "near", F.explode("buckets").alias("key"))
+        .groupBy("key", "id", "set_a").agg(F.first("sketch").alias("sketch"), F.min("near").alias("near"))
     )
-    rows = materialize(rows)
-    slices = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    slices = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("near").alias("near")).where("n > 1 and not near")
     slices = slices.select("key", F.ceil(F.col("n") / LEFT_OVER).cast("int").alias("slices"))
     own = F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")
     return (
-        rows.join(slices, "key")
-        .select("key", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other"))
-        .join(named.select("id", "set_a", "sketch"), "id")
+        rows.drop("near").join(slices, "key")
+        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
 
