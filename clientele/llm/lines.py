@@ -1,10 +1,12 @@
-"""Removing repeated runs of lines.
-
-From every line, the shortest stretch of whole lines with ``RUN_CHARS``
-characters is taken forwards, and another one backwards. Any line of a longer
-run lies in such a stretch that is itself part of the run, so comparing
-stretches by hash finds every line of every run that stands in an earlier
-place, with one row per line and direction and without comparing documents in
+"""Removing repeated runs of lines, found by winnowing.
+
+From every stretch of whole lines with ``RUN_CHARS`` characters the line with
+the least hash is selected. A run that long holds such a stretch, so a run that
+stands in two places has a selected line, its fingerprint, in both. Places of
+fingerprints are joined, and where one stands twice the match is extended both
+ways: all stretches that reach the fingerprint, onwards or back, are compared
+with the first place where the whole stretch is equal. Every line of a run lies
+in one of them, so later runs are removed whole, without comparing documents in
 pairs. Everything is DataFrame code.
 """
 
@@ -24,23 +26,51 @@ def _versioned(docs: DataFrame) -> DataFrame:
     return docs.withColumn("version", F.xxhash64(F.col("text").cast("string")))
 
 
-def line_table(docs: DataFrame) -> DataFrame:
-    """Every line of each document once, with its hash and its length."""
-    return (
+def line_table(docs: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """Every line of each document once, with two hashes and its length.
+
+    ``marks (doc_id, version, line)`` names lines for which ``marked`` is true.
+    """
+    lines = (
         _versioned(docs.select("doc_id", F.col("text").cast("string")))
         .select(*_DOC, F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .select(*_DOC, "line", F.xxhash64("content").alias("hash"), F.length(F.trim("content")).alias("chars"))
-        .groupBy(*_DOC, "line").agg(F.first("hash").alias("hash"), F.first("chars").alias("chars"))
+        .select(
+            *_DOC, "line", F.xxhash64("content").alias("hash"), F.xxhash64(F.lit(1), "content").alias("check"),
+            F.length(F.trim("content")).alias("chars"), F.lit(False).alias("marked"),
+        )
+    )
+    if marks is not None:
+        lines = lines.unionByName(marks.withColumn("marked", F.lit(True)), allowMissingColumns=True)
+    once = (F.max(name).alias(name) for name in ("hash", "check", "chars", "marked"))
+    return lines.repartition(*_DOC).groupBy(*_DOC, "line").agg(*once)
+
+
+def fingerprints(lines: DataFrame, run_chars: int = RUN_CHARS) -> DataFrame:
+    """Window minima: ``doc_id, version, line, hash`` of the least line of any stretch of ``run_chars``.
+
+    Of equal lines in a stretch the first is selected. Blank lines never are.
+    """
+    document = Window.partitionBy(*_DOC)
+    before = F.sum("chars").over(document.orderBy("line")) - F.col("chars")
+    stretch = document.orderBy("before").rangeBetween(0, run_chars - 1)
+    return (
+        lines.withColumn("before", before.cast("bigint"))
+        .withColumn("least", F.min(F.when(F.col("chars") > 0, F.struct("hash", "line"))).over(stretch))
+        .withColumn("left", F.sum("chars").over(document) - F.col("before"))
+        .where(F.col("left") >= run_chars)
+        .select(*_DOC, "least.line", "least.hash")
+        .distinct()
     )
 
 
 def _stretches(lines: DataFrame, run_chars: int, step: int) -> DataFrame:
     """The shortest stretch of ``run_chars`` from each line, onwards (``step`` 1) or back (-1).
 
-    Returns ``doc_id, version, first_line, last_line, stretch``, the last being
-    a hash of all its lines. Lines with less text ahead have no stretch. Blank
-    lines are hashed together with the next line that has text, so many of
-    them in a row cost no more than other lines.
+    Returns ``doc_id, version, first_line, last_line, stretch, check`` for
+    stretches with a marked line, the last two being hashes of all their lines.
+    Lines with less text ahead have no stretch. Blank lines are hashed together
+    with the next line that has text, so many of them in a row cost no more
+    than other lines.
     """
     document = Window.partitionBy(*_DOC)
     ahead = F.col("line") * step
@@ -48,19 +78,23 @@ def _stretches(lines: DataFrame, run_chars: int, step: int) -> DataFrame:
     same = Window.partitionBy(*_DOC, "walked")
     from_text = same.orderBy(-ahead)
     reach = document.orderBy("walked")
+    stretch = reach.rangeBetween(0, run_chars - 1)
+    start = F.struct(*(F.bit_xor(F.xxhash64("nth", name)).over(from_text).alias(name) for name in ("hash", "check")))
     rows = (
         lines.withColumn("walked", walked.cast("bigint"))
         .withColumn("nth", F.row_number().over(from_text))
-        .withColumn("start", F.bit_xor(F.xxhash64("nth", "hash")).over(from_text))
+        .withColumn("start", start)
         .withColumn("whole", F.when(F.col("nth") == F.count("*").over(same), F.col("start")))
-        .withColumn("rest", F.xxhash64(F.collect_list("whole").over(reach.rangeBetween(1, run_chars - 1))))
-        .withColumn("end", F.max(ahead).over(reach.rangeBetween(0, run_chars - 1)) * step)
+        .withColumn("rest", F.collect_list("whole").over(reach.rangeBetween(1, run_chars - 1)))
+        .withColumn("end", F.max(ahead).over(stretch) * step)
+        .withColumn("matched", F.max("marked").over(stretch))
         .withColumn("left", F.sum("chars").over(document) - F.col("walked"))
-        .where(F.col("left") >= run_chars)
+        .where((F.col("left") >= run_chars) & F.col("matched"))
     )
     return rows.select(
         *_DOC, F.least("line", "end").alias("first_line"), F.greatest("line", "end").alias("last_line"),
         F.xxhash64(F.lit(step), "start", "rest").alias("stretch"),
+        F.xxhash64(F.lit(2 * step), "start", "rest").alias("check"),
     )
 
 
@@ -71,13 +105,15 @@ def repeated_runs(docs: DataFrame, run_chars: int = RUN_CHARS) -> DataFrame:
     if it belongs to equal lines of ``run_chars`` characters or more that also
     stand in an earlier place. Runs of a document do not overlap.
     """
-    lines = line_table(docs)
+    picked = materialize(fingerprints(line_table(docs), run_chars))
+    twice = picked.groupBy("hash").count().where("count > 1").select("hash")
+    lines = line_table(docs, picked.join(twice, "hash").drop("hash"))
     stretches = materialize(_stretches(lines, run_chars, 1).unionByName(_stretches(lines, run_chars, -1)))
-    place = F.struct(*_DOC, "first_line")
+    whole, place = ["stretch", "check"], F.struct(*_DOC, "first_line")
     first = materialize(
-        stretches.groupBy("stretch").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
+        stretches.groupBy(*whole).agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
     )
-    later = stretches.join(first, "stretch").where(F.col("first") < place).select(*_DOC, "first_line", "last_line")
+    later = stretches.join(first, whole).where(F.col("first") < place).select(*_DOC, "first_line", "last_line")
     in_order = Window.partitionBy(*_DOC).orderBy("first_line", "last_line")
     covered = F.max("last_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
