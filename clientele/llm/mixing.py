@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from clientele.llm import words
 from clientele.llm.tables import corpus_table
-from clientele.session import materialize
+from clientele.operators.keys import number_rows
+from clientele.session import materialize, scratch_path
 
 MAX_EPOCHS = 3.0
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -28,33 +29,41 @@ PART_ROWS = 256
 PARTS = 1024
 
 
-def water_fill(sizes: list[float], weights: list[float], total: float, max_epochs: float) -> list[float]:
-    """Targets in proportion to ``weights`` that sum to ``total``, each at most ``max_epochs * size``.
+def water_fill(sources: DataFrame, total: float, max_epochs: float) -> DataFrame:
+    """Add ``target`` to ``sources (source, source_size, weight)``.
 
-    If all caps together are below the total, every source is at its cap.
+    Targets are in proportion to ``weight`` and sum to ``total``, each at most
+    ``max_epochs * source_size``. If all caps together are below the total,
+    every source is at its cap. The level, the target for a weight of one,
+    rises as capped sources leave their excess; each round is one aggregation.
     """
-    targets, open_ = [0.0] * len(sizes), [i for i, w in enumerate(weights) if w > 0]
-    while open_:
-        share = total / sum(weights[i] for i in open_)
-        full = [i for i in open_ if weights[i] * share > max_epochs * sizes[i]]
-        if not full:
-            for i in open_:
-                targets[i] = weights[i] * share
+    cap, level, capped = F.col("source_size") * float(max_epochs), 0.0, -1
+    weighted = F.col("weight") > 0
+    while True:
+        full = cap < F.col("weight") * level
+        sums = sources.where(weighted).agg(
+            F.count_if(full).alias("n"), F.sum(F.when(full, cap).otherwise(0.0)).alias("taken"),
+            F.sum(F.when(full, 0.0).otherwise(F.col("weight"))).alias("open"),
+        ).first()
+        if sums["n"] == capped:
             break
-        for i in full:
-            targets[i] = max_epochs * sizes[i]
-            total -= targets[i]
-        open_ = [i for i in open_ if i not in set(full)]
-    return targets
+        capped = sums["n"]
+        level = (total - sums["taken"]) / sums["open"] if sums["open"] else float("inf")
+    return sources.withColumn("target", F.when(weighted, F.least(cap, F.col("weight") * level)).otherwise(0.0))
 
 
-def cyclic_weights(sources: list[str | None]) -> list[float]:
-    """5, 2, 1, repeating, for sources in code-point order with null last."""
-    order = sorted(range(len(sources)), key=lambda i: (sources[i] is None, sources[i] or ""))
-    weights = [0.0] * len(sources)
-    for rank, i in enumerate(order):
-        weights[i] = WEIGHTS[rank % len(WEIGHTS)]
-    return weights
+def cyclic_weights(sources: DataFrame) -> DataFrame:
+    """Add ``weight``: 5, 2, 1, repeating, for sources in code-point order with null last."""
+    ranked = number_rows(sources, [F.asc_nulls_last("source")], "rank")
+    weight = F.get(F.array(*map(F.lit, WEIGHTS)), F.col("rank") % len(WEIGHTS))
+    return ranked.withColumn("weight", weight).drop("rank")
+
+
+def _saved(figures: DataFrame) -> DataFrame:
+    """Write a table and read it back, so that joins know its size: Spark broadcasts it only if small."""
+    path = scratch_path(figures.sparkSession, "mixture")
+    figures.write.parquet(path)
+    return figures.sparkSession.read.parquet(path)
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,74 +112,78 @@ def _fill(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": best}, dtype="int64")
 
 
+def _of_source(rows: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
+    """Add what is known of each row's source; ``figures`` has a row per source."""
+    figures = figures.withColumnRenamed("source", "known")
+    return rows.join(figures, F.col("source").eqNullSafe(F.col("known")), how).drop("known")
+
+
 class Mixture:
     """How often each document of a table is taken.
 
     ``sources`` has a row per source: ``source, source_size, target`` and where
-    its seeded part ends. It is the only thing collected, and its size depends
-    on the number of sources, not of documents.
+    its seeded part ends. There may be many sources, such as web hosts: they
+    are never collected, and their figures are broadcast only if small.
     """
 
     def __init__(self, docs: DataFrame, weigh=cyclic_weights, max_epochs: float = MAX_EPOCHS, seed: int = SEED):
-        spark, self.seed = docs.sparkSession, seed
+        self.seed = seed
         texts = docs.select(
             F.col("doc_id").cast("bigint"), F.col("source").cast("string"), F.col("text").cast("string")
         )
         self.rows = materialize(texts.mapInArrow(_sizes, "doc_id bigint, source string, size bigint"))
-        totals = self.rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
-        sources, sizes = [r["source"] for r in totals], [float(r["size"]) for r in totals]
-        targets = water_fill(sizes, weigh(sources), sum(sizes), max_epochs)
-        epochs = [int(t // s) if s else 0 for t, s in zip(targets, sizes)]
-        parts = [min(PARTS, -(-r["n"] // PART_ROWS)) for r in totals]
-        wanted = spark.createDataFrame(
-            [(a, int(s), t, e, t - e * s, p) for a, s, t, e, p in zip(sources, sizes, targets, epochs, parts)],
-            "source string, source_size bigint, target double, epochs int, needed double, parts int",
+        totals = self.rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+        weighed = _saved(weigh(totals))
+        total = weighed.agg(F.sum("source_size")).first()[0] or 0
+        epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+        wanted = _saved(
+            water_fill(weighed, total, max_epochs)
+            .withColumn("epochs", epochs.cast("int"))
+            .select(
+                "source", "source_size", "target", "epochs",
+                (F.col("target") - F.col("epochs") * F.col("source_size")).alias("needed"),
+                F.least(F.lit(PARTS), F.ceil(F.col("n") / PART_ROWS)).cast("int").alias("parts"),
+            )
         )
 
-        def of_source(rows: DataFrame, figures: DataFrame) -> DataFrame:
-            """Add what is known of each row's source; ``figures`` has a row per source."""
-            return rows.join(F.broadcast(figures), rows["source"].eqNullSafe(figures["source"])).drop(figures["source"])
-
         sums = (F.sum("size").alias("part_size"), F.count("*").alias("n"), F.first("needed").alias("needed"))
-        rows = of_source(self.rows.withColumn("place", _order(seed)), wanted.select("source", "needed", "parts"))
+        rows = _of_source(self.rows.withColumn("place", _order(seed)), wanted.select("source", "needed", "parts"))
         rows = rows.withColumn("part", F.expr(PART))
-        outer = materialize(
+        outer = _saved(
             _crossing(rows.groupBy("source", "part").agg(*sums), "part").select(
                 "source", F.col("part").alias("end"), F.ceil(F.col("n") / PART_ROWS).cast("int").alias("inner_parts"),
                 (F.col("needed") - F.col("before")).alias("needed"),
             )
         )
-        rows = of_source(rows.drop("needed"), outer).where("part = end").withColumn("inner", F.expr(INNER))
-        inner = materialize(
+        rows = _of_source(rows.drop("needed"), outer).where("part = end").withColumn("inner", F.expr(INNER))
+        inner = _saved(
             _crossing(rows.groupBy("source", "inner").agg(*sums), "inner").select(
                 "source", F.col("inner").alias("inner_end"), (F.col("needed") - F.col("before")).alias("needed")
             )
         )
-        last = of_source(rows.drop("needed"), inner).where("inner = inner_end")
+        last = _of_source(rows.drop("needed"), inner).where("inner = inner_end")
 
         def fill(group: pd.DataFrame) -> pd.DataFrame:
             return _fill(group)
 
-        self.last = materialize(
+        self.last = _saved(
             last.select("source", "doc_id", "size", "place", "needed")
             .groupBy("source").applyInPandas(fill, "doc_id bigint").distinct()
         )
-        ends = of_source(outer.drop("needed"), inner.drop("needed")).withColumnRenamed("source", "of")
-        self.sources = materialize(
-            wanted.drop("needed").join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-        )
+        ends = _of_source(outer.drop("needed"), inner.drop("needed"))
+        self.sources = _saved(_of_source(wanted.drop("needed"), ends, "left"))
 
     def copies(self, docs: DataFrame) -> DataFrame:
         """``docs`` as struct ``document``, with its source's figures and the number of ``copies`` taken."""
         drawn = F.expr(f"{PART} < end or {PART} = end and {INNER} < inner_end") | F.col("last").isNotNull()
         rows = docs.select(
             F.struct("*").alias("document"), _order(self.seed),
-            F.col("doc_id").cast("bigint").alias("id"), F.col("source").cast("string").alias("of"),
+            F.col("doc_id").cast("bigint").alias("id"), F.col("source").cast("string").alias("source"),
         )
-        last = self.last.select(F.col("doc_id").alias("last"))  # a few hundred documents per source
+        last = self.last.select(F.col("doc_id").alias("last"))
         return (
-            rows.join(F.broadcast(self.sources), F.col("of").eqNullSafe(F.col("source")))
-            .join(F.broadcast(last), F.col("id") == F.col("last"), "left")
+            _of_source(rows, self.sources)
+            .join(last, F.col("id") == F.col("last"), "left")
             .select(
                 "document", "source_size", "target",
                 (F.col("epochs") + F.coalesce(drawn, F.lit(False)).cast("int")).alias("copies"),
@@ -188,6 +201,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mixture itself: every document as often as it is taken, with all its columns."""
+    """The mixture itself: every document as often as it is taken, with all its columns.
+
+    Null and empty texts count no words; they are repeated with the rest of their
+    source. Documents without a source form one of their own. Rows that repeat an
+    id are drawn together.
+    """
     taken = Mixture(docs).copies(docs).where("copies > 0")
     return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
