@@ -51,7 +51,7 @@ def days_between(later: dt.date | str | Column, earlier: dt.date | str | Column)
     return F.date_diff(as_col(later), as_col(earlier))
 
 
-def md5_prefix32(seed: int, key: str | Column) -> Column:
+def md5_prefix32(seed: int | str, key: str | Column) -> Column:
     """The first 8 hex digits of ``md5('<seed>:<key>')`` as an unsigned number.
 
     Depends only on the key text, so a split built on it is the same on every

@@ -9,6 +9,7 @@ refitted on all customers and scores each of them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -98,6 +99,41 @@ def fit_winner(data: DataFrame, trees: int = settings.GBT_TREES) -> Winner:
     return Winner(best, fit(best, data, trees), metrics)
 
 
+def backtest(
+    lines: DataFrame,
+    cutoffs: Sequence[dt.date] = settings.BACKTEST_CUTOFFS,
+    days: int = settings.TARGET_DAYS,
+    trees: int = settings.GBT_TREES,
+) -> DataFrame:
+    """How well both models, fitted as of each cutoff, foretold the ``days`` after it.
+
+    Models learn from the ``days`` before the cutoff, so no later line shapes
+    them. ``mean_rmse`` is the error of expecting the training mean of everybody.
+    A cutoff without customers in either table is an error.
+    """
+    window = dt.timedelta(days=days)
+    measures = materialize(feat.line_measures(lines))
+    data = {
+        day: materialize(feat.ltv_training_set_from_measures(measures, day, day + window))
+        for day in sorted({*cutoffs, *(c - window for c in cutoffs)})
+    }
+    rows = []
+    for cutoff in cutoffs:
+        train, test = data[cutoff - window], data[cutoff]
+        size, mean = train.agg(F.count(F.lit(1)), F.avg("future_spend")).first()
+        if not size or test.isEmpty():
+            raise ValueError(f"no customer has a purchase on or before {cutoff - window if not size else cutoff}")
+        constant = reg.regression_metrics(test.withColumn("prediction", F.lit(mean)), "future_spend").first()
+        found = [{"model": name, **holdout_metrics(fit(name, train, trees), test)} for name in reg.MODEL_ORDER]
+        scores = [m[score] for m in found for score in ("rmse", "r2")]
+        rows.append((cutoff, size, constant["test_customers"], constant["rmse"], *scores, reg.select_best(found)))
+    return lines.sparkSession.createDataFrame(
+        rows,
+        "cutoff date, train_customers bigint, test_customers bigint, mean_rmse double, linear_rmse double, "
+        "linear_r2 double, boosted_rmse double, boosted_r2 double, best_model string",
+    )
+
+
 def spending_tiers(scored: DataFrame, tiers: int = settings.SPENDING_TIERS) -> DataFrame:
     """Add ``tier``: 1 for the share of customers with the highest ``predicted_ltv``, and so on."""
     order = [F.desc("predicted_ltv"), F.asc("customer_id")]

@@ -44,6 +44,10 @@ GBT_DEPTH = 3
 GBT_LEARNING_RATE = 0.1
 HISTOGRAM_BINS = 40
 SPENDING_TIERS = 4
+# Days after which past forecasts are compared with what customers then spent.
+BACKTEST_CUTOFFS = (dt.date(2019, 10, 22), dt.date(2020, 1, 14), dt.date(2020, 4, 7), CUTOFF)
+# Extra share that a simulated campaign makes customers spend.
+CAMPAIGN_UPLIFT = 0.1
 RECOMMENDATIONS = 3
 # Numbers of segments tried when looking for the best one.
 SEGMENT_COUNTS = range(2, 9)

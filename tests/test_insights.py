@@ -1,11 +1,17 @@
 """Jobs built on segments and forecasts."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from clientele import settings
 from clientele.catalog import insights, segments
+from clientele.catalog.common import load_transactions
+from clientele.operators import features as feat
 from clientele.operators.churn import fit_churn
-from clientele.plans import ltv, refresh
+from clientele.operators.experiments import compare_groups
+from clientele.plans import erasure, ltv, refresh
 from clientele.plans.segment_insights import segment_count_search
 from clientele.sources import tables
 from clientele.streaming.segments import COLUMNS, start_customer_segments
@@ -18,6 +24,7 @@ def test_migration_and_recommendations_match_sql(spark, data_root, folder):
     for job, sql in (
         (insights.segment_migration, insights.SEGMENT_MIGRATION_SQL),
         (insights.segment_recommendations, insights.SEGMENT_RECOMMENDATIONS_SQL),
+        (insights.campaign_test_simulation, insights.CAMPAIGN_TEST_SIMULATION_SQL),
     ):
         assert_matches_sql(job(spark, data_dir), data_dir, sql, label=job.__name__)
 
@@ -73,6 +80,44 @@ def test_refresh_replaces_every_table_with_those_of_a_smaller_export(spark, sf00
     assert after["ltv_predictions"]["customers"] <= after["customer_segments"]["customers"]
 
 
+def test_erased_customers_leave_no_row(spark, scratch_dir):
+    rows = [("a", 1), ("a", 1), ("b", 2), ("b", 2), (None, 3), ("A", 4)]
+    spark.createDataFrame(rows, "customer_id string, n int").write.parquet(f"{scratch_dir}/lines")
+    spark.createDataFrame([(5, "c")], "n int, customer_id string").write.parquet(f"{scratch_dir}/others")
+    listed = spark.createDataFrame([("a",), ("a",), ("unknown",), (None,)], "customer_id string")
+    first = erasure.erase_customers(listed, scratch_dir, ("lines", "others")).collect()
+    assert [tuple(r) for r in first] == [("lines", 6, 2, 4), ("others", 1, 0, 1)]
+    left = [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/lines").collect()]
+    assert sorted(left, key=str) == sorted(rows[2:], key=str)
+    again = erasure.erase_customers(listed, scratch_dir, ("lines", "others")).collect()
+    assert [tuple(r)[1:] for r in again] == [(4, 0, 4), (1, 0, 1)]
+
+
+def test_groups_with_one_customer_have_no_error(spark):
+    rows = [("x", True, 1.0), ("x", False, 2.0), ("x", False, 4.0), ("y", True, 5.0), *[("z", i < 9, float(i)) for i in range(18)]]
+    customers = spark.createDataFrame(rows, "segment string, chosen boolean, spend double")
+    found = {r[0]: tuple(r)[1:] for r in compare_groups(customers, "segment", F.col("chosen"), F.col("spend")).collect()}
+    assert found["x"] == (1, 2, 1.0, 3.0, -2.0, None, None)
+    assert found["y"] == (1, 0, 5.0, None, None, None, None)
+    assert found["z"][4] == -9.0 and found["z"][5] == pytest.approx((2 * 7.5 / 9) ** 0.5) and found["z"][6]
+
+
+def test_backtest_learns_only_from_days_before_each_cutoff(spark, sf001):
+    lines = load_transactions(spark, sf001)
+    found = ltv.backtest(lines, settings.BACKTEST_CUTOFFS[:2], trees=2).collect()
+    for row in found:
+        window = dt.timedelta(days=settings.TARGET_DAYS)
+        train, test = (feat.ltv_training_set(lines, day, day + window) for day in (row["cutoff"] - window, row["cutoff"]))
+        assert (row["train_customers"], row["test_customers"]) == (train.count(), test.count())
+        expected = ltv.holdout_metrics(ltv.fit("Linear Regression", train), test)
+        assert (row["linear_rmse"], row["linear_r2"]) == pytest.approx((expected["rmse"], expected["r2"]))
+        assert row["best_model"] == min(
+            ("Linear Regression", "Gradient Boosting"), key=lambda m: row["linear_rmse" if m[0] == "L" else "boosted_rmse"]
+        )
+    with pytest.raises(ValueError):
+        ltv.backtest(lines, (dt.date(1999, 1, 1),), trees=2)
+
+
 def test_streamed_segments_survive_a_stop(spark, sf001, scratch_dir):
     lines = tables.purchase_lines(spark, sf001)
     late = F.pmod(F.xxhash64("article_id"), F.lit(3)) == 0
