@@ -132,11 +132,8 @@ def active_customers_any_period(spark: SparkSession, data_dir: str) -> DataFrame
 def group_affinity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of product groups new to a customer, and whether it bought them in the next quarter."""
     history = feat.category_counts(load_transactions(spark, data_dir, until=settings.CUTOFF))
-    scores = affinity.category_affinity(materialize(history))
     later = feat.category_counts(load_transactions(spark, data_dir, after=settings.CUTOFF, until=settings.TARGET_END))
-    return scores.join(later, ["customer_id", "category"], "left").select(
-        "customer_id", "category", "score", F.col("lines").isNotNull().alias("bought_later")
-    )
+    return affinity.category_affinity(materialize(history), later)
 
 
 def time_to_next_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clientele.catalog import sales as jobs
 from clientele.catalog.segments import fixed_center_segments
 from clientele.operators import sales
+from clientele.operators.affinity import category_affinity
 from clientele.operators.waiting import fit_waiting_time
 from clientele.sources import tables
 from tests.helpers import assert_matches_sql, assert_same_rows
@@ -84,6 +85,20 @@ def test_affinity_scores_tell_what_is_bought_later(spark, data_root):
     assert own > 0
 
 
+def test_affinity_scores_are_not_shuffled(spark):
+    """A customer's scores outnumber its purchases, so they are complete before they are spread to rows."""
+    schema = "customer_id string, category string, lines bigint"
+    counts = spark.createDataFrame([(f"c{i}", f"g{i * j % 7}", j + 1) for i in range(20) for j in range(2)], schema).distinct()
+    later = spark.createDataFrame([("c1", "g3"), ("c1", "g0"), ("c2", "g5"), ("new", "g1")], "customer_id string, category string")
+    found = category_affinity(counts, later)
+    bought = {(r["customer_id"], r["category"]) for r in counts.collect()}
+    rows = found.collect()
+    assert len(rows) == 20 * len({g for _, g in bought}) - len(bought)
+    assert {(r["customer_id"], r["category"]) for r in rows if r["bought_later"]} == {("c1", "g3"), ("c2", "g5")}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[: plan.index("Generate explode")]
+
+
 def test_earlier_returns_are_expected_earlier(spark, data_root):
     rows = jobs.time_to_next_purchase(spark, f"{data_root}/sf0.01").where("is_test").collect()
     right = wrong = 0
