@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientele import settings
@@ -183,6 +184,24 @@ def test_versions_survive_a_batch_that_failed_after_writing(spark, scratch_dir):
     assert apply([("a", 10), ("d", 4)], 2) == {"a": 11, "b": 5, "c": 3, "d": 4}
 
 
+def test_an_update_stores_its_changes_and_not_the_whole_table(spark, scratch_dir):
+    table, schema = os.path.join(scratch_dir, "visits"), "customer_id string"
+
+    def stored():
+        return [r["customer_id"] for r in versions.merged(spark, table, schema, DataFrame.distinct).collect()]
+
+    assert stored() == []
+    for version in range(35):
+        for _ in range(1 + (version % 15 == 0)):  # some are repeated, as after a lost acknowledgement
+            rows = spark.createDataFrame([(f"c{version}",), ("always",)], schema)
+            versions.add_changes(rows, table, schema, version, DataFrame.distinct)
+    assert sorted(stored()) == sorted(["always", *(f"c{i}" for i in range(35))])
+    versions.add_changes(spark.createDataFrame([("late",)], schema), table, schema, 3, DataFrame.distinct)
+    assert len(stored()) == 36
+    sizes = [spark.read.parquet(f"{table}/version={v}").count() for v in versions.stored_versions(spark, table)]
+    assert [v for v, n in enumerate(sizes) if n != 2] == [15, 31] and sizes[15] == sizes[31] == 17
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_daily_sales_and_lapses_survive_a_stop(spark, data_root, scratch_dir, folder):
     lines = tables.purchase_lines(spark, f"{data_root}/{folder}")
