@@ -43,7 +43,7 @@ def upsert_batch(table_dir: str):
     """foreachBatch writer: the rows of changed customers replace their earlier ones."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        versions.merge_version(changed, table_dir, TOTALS, batch_id, versions.latest_totals)
+        versions.add_changes(changed, table_dir, TOTALS, batch_id, versions.latest_totals)
 
     return write
 
@@ -77,7 +77,7 @@ def read_customer_rfm(
     spark: SparkSession, table_dir: str, as_of: dt.date = settings.AS_OF
 ) -> DataFrame:
     """The current customer table: recency, frequency and monetary value."""
-    return versions.current(spark, table_dir, TOTALS).select(
+    return versions.merged(spark, table_dir, TOTALS, versions.latest_totals).select(
         "customer_id",
         days_between(as_of, F.col("last_date")).alias("recency"),
         "frequency",
