@@ -89,19 +89,24 @@ def sales_cube(lines: DataFrame) -> DataFrame:
 
     A column that is summed over is null and its ``all_`` flag is true; lines
     without a category keep a null category and a false flag. Lines are first
-    summed per customer, so customers are counted without a distinct count.
+    summed per customer, so customers are counted without a distinct count. The
+    sums of a customer then meet in one task, which makes its share of all eight
+    levels; only totals of many customers are shuffled again.
     """
     axes = {"sales_channel_id": "all_channels", "category": "all_categories", "month": "all_months"}
     bought = lines.groupBy("sales_channel_id", "category", _month("date").alias("month"), "customer_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue")
     )
-    names = list(axes)
-    levels = [[F.col("customer_id"), *(F.col(n) for i, n in enumerate(names) if mask >> i & 1)] for mask in range(8)]
-    per_customer = bought.groupingSets(levels, "customer_id", *names).agg(
-        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"),
-        *((F.grouping(name) == 1).alias(flag) for name, flag in axes.items()),
+    summed_over = F.array(*(
+        F.struct(*(F.lit(bool(mask >> i & 1)).alias(flag) for i, flag in enumerate(axes.values()))) for mask in range(8)
+    ))
+    levels = bought.repartition("customer_id").select("*", F.inline(summed_over)).select(
+        "customer_id", "lines", "revenue", *axes.values(), *(F.when(~F.col(flag), F.col(name)).alias(name) for name, flag in axes.items())
     )
-    return per_customer.groupBy(*names, *axes.values()).agg(
+    per_customer = levels.groupBy("customer_id", *axes, *axes.values()).agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
+    )
+    return per_customer.groupBy(*axes, *axes.values()).agg(
         F.sum("lines").alias("lines"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
         F.count("customer_id").alias("customers"),
     )

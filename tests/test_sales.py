@@ -76,6 +76,13 @@ def test_distinct_customers_of_any_window_are_close(spark, data_root, folder):
         assert abs(r["customers"] - exact) <= 0.05 * exact
 
 
+def test_cube_levels_are_not_shuffled_per_customer(spark, sf001):
+    """Each line belongs to eight levels, so customers are counted where their lines already are."""
+    plan = sales.sales_cube(jobs._lines(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    levels = plan[: plan.index("Generate inline")]
+    assert levels.count("Exchange hashpartitioning") == 1
+
+
 def test_affinity_scores_tell_what_is_bought_later(spark, data_root):
     found = jobs.group_affinity_scores(spark, f"{data_root}/sf0.01").cache()
     assert found.where("score is null or isnan(score)").isEmpty()
