@@ -319,12 +319,15 @@ def future_spend(
 def basket_value(basket_lines: DataFrame) -> DataFrame:
     """Baskets per customer, their mean value and mean number of lines.
 
-    Unpriced lines count in size, not in value. The lines of a busy account
-    are summed per basket before they meet.
+    Unpriced lines count in size, not in value. A basket has few lines, so
+    summing them where they are read would only fill the memory of these tasks;
+    they are brought together first. The baskets of a busy account are spread.
     """
     price = F.when(~F.isnan("price"), F.col("price"))
     baskets = (
         basket_lines.where(F.col("customer_id").isNotNull())
+        .select("customer_id", "basket_id", "price")
+        .repartition("customer_id", "basket_id")
         .groupBy("customer_id", "basket_id")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(price).alias("value"))
     )

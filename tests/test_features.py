@@ -1,6 +1,7 @@
 import pytest
 
 from clientele.catalog import features as jobs
+from clientele.operators import features
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -21,3 +22,11 @@ CASES = [
 def test_feature_jobs_match_sql(spark, data_root, name, job, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, data_dir), data_dir, sql, label=name)
+
+
+def test_baskets_are_brought_together_before_they_are_summed(spark, sf001):
+    """Sums made where lines are read take memory with every basket there."""
+    lines = spark.read.parquet(f"{sf001}/basket_lines.parquet")
+    plan = features.basket_value(lines)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.rindex("Exchange") :]
+    assert "hashpartitioning(customer_id" in below and "basket_id" in below and "Aggregate" not in below
