@@ -37,8 +37,9 @@ def apply_batch(lines: DataFrame, store: str, batch: int, as_of: dt.date = setti
     """
     rollup = materialize(feat.category_rollup(feat.line_measures(lines)))
     versions.merge_version(rollup, _path(store, "rollup"), ROLLUP, batch, feat.category_rollup)
-    stored = versions.current(lines.sparkSession, _path(store, "rollup"), ROLLUP)
-    changed = stored.join(rollup.select("customer_id").distinct(), "customer_id", "left_semi")
+    changed = versions.current(lines.sparkSession, _path(store, "rollup"), ROLLUP)
+    if len(versions.stored_versions(lines.sparkSession, _path(store, "rollup"))) > 1:  # else the batch is all there is
+        changed = changed.join(rollup.select("customer_id").distinct(), "customer_id", "left_semi")
     versions.merge_version(
         feat.features_from_rollup(changed, as_of), _path(store, "features"), FEATURES, batch, versions.latest_totals
     )

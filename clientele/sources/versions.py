@@ -39,8 +39,9 @@ def merge_version(
 ) -> None:
     """Write ``version``: the one before it and ``changed``, taken together and passed to ``merge``.
 
-    Versions ascend. Repeating the latest update changes nothing, and an
-    earlier one is ignored.
+    ``changed`` is merged in itself, so the first version is written as it is.
+    Versions ascend. Repeating the latest update changes nothing, and an earlier
+    one is ignored.
     """
     spark = changed.sparkSession
     versions = stored_versions(spark, table)
@@ -48,8 +49,8 @@ def merge_version(
         return
     before = [v for v in versions if v < version]
     if before:
-        changed = spark.read.schema(schema).parquet(_path(table, before[-1])).unionByName(changed)
-    merge(changed).write.mode("overwrite").parquet(_path(table, version))
+        changed = merge(spark.read.schema(schema).parquet(_path(table, before[-1])).unionByName(changed))
+    changed.write.mode("overwrite").parquet(_path(table, version))
 
 
 def current(spark: SparkSession, table: str, schema: str) -> DataFrame:

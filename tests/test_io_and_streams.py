@@ -184,6 +184,19 @@ def test_versions_survive_a_batch_that_failed_after_writing(spark, scratch_dir):
     assert apply([("a", 10), ("d", 4)], 2) == {"a": 11, "b": 5, "c": 3, "d": 4}
 
 
+def test_a_first_version_is_not_merged_again(spark, scratch_dir):
+    table, schema, merges = os.path.join(scratch_dir, "totals"), "customer_id string", []
+
+    def merge(rows):
+        merges.append(rows)
+        return rows.distinct()
+
+    for version in range(3):
+        versions.merge_version(spark.createDataFrame([("a",)], schema), table, schema, version, merge)
+        assert len(merges) == version
+    assert versions.current(spark, table, schema).count() == 1
+
+
 def test_an_update_stores_its_changes_and_not_the_whole_table(spark, scratch_dir):
     table, schema = os.path.join(scratch_dir, "visits"), "customer_id string"
 
