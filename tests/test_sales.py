@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientele.catalog import sales as jobs
+from clientele.catalog.common import load_transactions
 from clientele.catalog.segments import fixed_center_segments
 from clientele.operators import sales
 from clientele.operators.affinity import category_affinity
@@ -78,7 +79,7 @@ def test_distinct_customers_of_any_window_are_close(spark, data_root, folder):
 
 def test_cube_levels_are_not_shuffled_per_customer(spark, sf001):
     """Each line belongs to eight levels, so customers are counted where their lines already are."""
-    plan = sales.sales_cube(jobs._lines(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    plan = sales.sales_cube(load_transactions(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     levels = plan[: plan.index("Generate inline")]
     assert levels.count("Exchange hashpartitioning") == 1
 
