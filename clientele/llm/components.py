@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     can split and minima that are combined before the shuffle.
     """
     both = materialize(
-        links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     )
     labels = materialize(both.select(F.col("a").alias("id")).distinct().withColumn("component", F.col("id")))
     while True:

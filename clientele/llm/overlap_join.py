@@ -109,8 +109,11 @@ def _index(codes: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.
 
 def find_links(
     ngrams: np.ndarray, bounds: np.ndarray, prefixes: list[np.ndarray], matches: np.ndarray, root: np.ndarray, percent: int
-) -> list[tuple[int, int]]:
-    """Links that connect all linked texts of a block; texts of equal ``root`` are connected already."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Texts of a block that have links, and the group that each of them is connected to.
+
+    Texts of equal ``root`` are connected already.
+    """
     n, sizes = len(bounds) - 1, np.diff(bounds)
     known, codes = np.unique(ngrams, return_inverse=True)
     everywhere = _index(codes, np.repeat(np.arange(n), sizes), len(known))
@@ -119,21 +122,27 @@ def find_links(
     at = np.minimum(np.searchsorted(known, first), len(known) - 1)
     at, rows = at[known[at] == first], rows[known[at] == first]
     starts, own = _index(at, rows, len(known)), np.split(at, np.searchsorted(rows, np.arange(1, n)))
-    root, links = root.copy(), []
+    root, linked_rows = root.copy(), [np.zeros(0, np.int64)]
     for x in range(n):
         shared = np.bincount(_rows_of(own[x], *starts), minlength=n)
         candidates = (shared >= np.minimum(matches, matches[x])) & (root != root[x])
         if candidates.any():
             both = np.bincount(_rows_of(codes[bounds[x] : bounds[x + 1]], *everywhere), minlength=n)
             linked = np.flatnonzero(candidates & (100 * both >= percent * (sizes + sizes[x] - both)))
-            for other, y in zip(*np.unique(root[linked], return_index=True)):
-                links.append((x, int(linked[y])))
-                root[root == other] = root[x]
-    return links
+            others, first_of = np.unique(root[linked], return_index=True)
+            if len(others):
+                linked_rows += [np.array([x]), linked[first_of]]
+                root[np.isin(root, others)] = root[x]
+    ends = np.unique(np.concatenate(linked_rows))
+    return ends, root[ends]
 
 
 def _verify(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Links within the slices of a sorted stream; several small slices are worked on together."""
+    """Links within the slices of a sorted stream; several small slices are worked on together.
+
+    Each linked text is given a link to the smallest id that it is connected to, so that
+    no long chains have to be followed later.
+    """
 
     def links(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
@@ -145,11 +154,14 @@ def _verify(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iter
         rows = rows.filter(pa.array(right))
         prefixes = [np.array(p, np.int64).astype(np.uint64) for p in rows.column("prefix").to_pylist()]
         ids = rows.column("id").to_numpy()
-        found = find_links(
+        if not len(ids):
+            return pa.record_batch([pa.array(ids), pa.array(ids)], names=["a", "b"])
+        ends, group = find_links(
             ngrams, bounds, prefixes, rows.column("matches").to_numpy(), rows.column("root").to_numpy(), percent
-        ) if len(ids) else []
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.record_batch([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+        )
+        linked = pd.Series(ids[ends])
+        smallest = linked.groupby(group).transform("min")
+        return pa.record_batch([pa.array(linked.to_numpy()), pa.array(smallest.to_numpy())], names=["a", "b"])
 
     parts, last, n = [], None, 0
     for batch in batches:
@@ -179,9 +191,9 @@ def _slices(count: str, ngrams: str) -> str:
     return f"int(ceil(greatest({count} / {SLICE_TEXTS}, {ngrams} / {SLICE_NGRAMS})))"
 
 
-def _across(members: DataFrame, links: DataFrame) -> DataFrame:
+def _across(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Texts of crowded hubs that are not connected to them, each with every slice of the others."""
-    groups = connected_components(links).withColumnRenamed("id", "of")
+    groups = groups.withColumnRenamed("id", "of")
     crowded = members.where("slices > 1").drop("root")
     rows = crowded.join(groups, F.col("id") == F.col("of"), "left").select(
         *crowded.columns, F.coalesce("component", "id").alias("root")
@@ -226,13 +238,14 @@ def overlap_groups(
     met = materialize(met)
     sizes = met.groupBy("hub").agg(F.expr(f"{_slices('count(*)', 'sum(n_shingles)')} as slices"), F.count("*").alias("n"))
     members = materialize(met.join(sizes.where("n > 1").drop("n"), "hub").withColumn("root", F.col("id")))
-    texts = materialize(docs.join(members.select("id").distinct(), "id"))
 
     slices = F.expr("if(id = hub, sequence(0, slices - 1), array(int(pmod(xxhash64(id), slices))))")
-    links = materialize(_sliced(members.withColumn("slice", F.explode(slices)), texts, ngram_words, percent))
-    if not members.where("slices > 1").isEmpty():
-        links = links.unionByName(materialize(_sliced(_across(members, links), texts, ngram_words, percent)))
+    links = materialize(_sliced(members.withColumn("slice", F.explode(slices)), docs, ngram_words, percent))
     groups = connected_components(links)
+    if not members.where("slices > 1").isEmpty():
+        more = materialize(_sliced(_across(members, groups), docs, ngram_words, percent))
+        if not more.isEmpty():
+            groups = connected_components(groups.toDF("a", "b").unionByName(more))
     found = classes.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     return signed.join(found, ["set_a", "set_b"], "left").select(
         "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id")

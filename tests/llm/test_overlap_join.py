@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientele.llm import overlap_join
+from clientele.llm.components import connected_components
 from tests.llm.helpers import documents, odd_texts, words
 
 
@@ -66,3 +67,14 @@ def test_repeated_and_unknown_ids(spark):
     groups = {(r["id"], r["component_id"]) for r in overlap_join.overlap_groups(docs).where("id is not null").collect()}
     assert {(1, 1), (2, 1), (3, 3), (4, 1)} <= groups
     assert overlap_join.overlap_groups(docs.where("false")).count() == 0
+
+
+def test_links_lead_straight_to_the_smallest_id(spark, monkeypatch):
+    """Each text is like the next few only, but no chain of links is left to follow step by step."""
+    seen = []
+    monkeypatch.setattr(overlap_join, "connected_components", lambda links: seen.append(links) or connected_components(links))
+    texts = [" ".join(f"w{k}" for k in range(i, i + 40)) for i in range(60)]
+    assert {g for _, g in found(documents(spark, texts), 2, 90).values()} == {0}
+    links = {tuple(r) for r in seen[0].collect()}
+    assert {a for a, _ in links} == set(range(60))
+    assert all(b <= a and (b, b) in links for a, b in links)
