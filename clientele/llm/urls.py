@@ -2,14 +2,14 @@
 
 A given rule names a host with its subdomains and the start of a path. URLs
 without one are judged by what labelled URLs teach: tokens, and combinations
-of tokens that FP-growth finds in blocked URLs, become rules if they nearly
-always mean a blocked URL. Each mined rule is filed under its
+of tokens of blocked URLs, become rules if they nearly always mean a blocked URL. Each mined rule is filed under its
 rarest token, so a URL only meets the rules of its own tokens.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +28,6 @@ MIN_SUPPORT = 0.0005
 #: Blocked URLs that are enough for a rule, however many URLs are labelled.
 ENOUGH_URLS = 20
 MIN_CONFIDENCE = 0.9
-#: Tokens of one URL that are combined with each other.
-MOST_TOKENS = 12
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -104,43 +102,65 @@ def mine_rules(
 
 
 def _combinations(urls: DataFrame, open_urls: DataFrame, least: float, min_confidence: float) -> DataFrame:
-    """Rules of several tokens for blocked URLs, given as ``open_urls (row, freq, token)``.
+    """All smallest rules of several tokens for blocked URLs, given as ``open_urls (row, freq, token)``.
 
-    Tokens that stand in exactly the same of these URLs are mined as one. Of a
-    URL with more, the ``MOST_TOKENS`` rarest are combined, as the number of
-    combinations doubles with each token.
+    Tokens that stand in exactly the same of these URLs are one unit. Sets of
+    units grow by one unit at a time. A set is dropped if it is too rare, holds a
+    rule already, or has a unit that keeps no allowed URL out: no rule that
+    contains it could be a smallest one. So only sets that blocked and allowed
+    URLs share grow on, however many tokens a URL has.
     """
     same = open_urls.groupBy("token", "freq").agg(F.bit_xor(F.xxhash64("row")).alias("rows"), F.count("*").alias("n"))
     units = materialize(
         same.groupBy("rows", "n")
         .agg(F.min(F.struct("freq", "token")).alias("first"), F.collect_list("token").alias("members"))
-        .select("first.token", "first.freq", "members")
+        .select(F.col("first.token").alias("unit"), "first", "members")
     )
-    rarest = F.slice(F.array_sort(F.collect_list(F.struct("freq", "token"))), 1, MOST_TOKENS)
-    baskets = materialize(
-        open_urls.join(units.select("token"), "token").groupBy("row").agg(rarest.alias("rarest"))
-        .select(F.col("rarest.token").alias("items"))
+    whole = (
+        urls.select("row", "blocked", F.explode("items").alias("token"))
+        .join(units.select("unit", F.size("members").alias("size"), F.explode("members").alias("token")), "token")
+        .groupBy("row", "blocked", "unit", "size").count().where("count = size")
     )
-    support = min(1.0, least / max(1, baskets.count()))
-    found = FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    candidates = (
-        found.select(F.array_sort("items").alias("items"), F.explode("items").alias("token")).join(units, "token")
-        .groupBy("items")
-        .agg(F.array_sort(F.flatten(F.collect_list("members"))).alias("tokens"), F.min(F.struct("freq", "token")).alias("first"))
-        .where("size(tokens) > 1").select("tokens", F.col("first.token").alias("key"))
+    is_open = open_urls.select("row").distinct().withColumn("open", F.lit(True))
+    found = materialize(
+        whole.join(is_open, "row", "left")
+        .select("row", "blocked", F.coalesce("open", F.lit(False)).alias("open"), F.array("unit").alias("units"))
     )
-    rules = materialize(
-        urls.select("blocked", "items", F.explode("items").alias("key")).join(candidates, "key")
-        .where("size(array_except(tokens, items)) = 0")
-        .groupBy("tokens", "key").agg(F.avg(F.col("blocked").cast("int")).alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
+    smaller = urls.agg(F.array().cast("array<string>").alias("part"), F.count_if(~F.col("blocked")).alias("before"))
+    rules, size = [], 1
+    while True:
+        counts = found.groupBy("units").agg(
+            F.count_if("open").alias("n"), F.count_if(~F.col("blocked")).alias("allowed"),
+            F.avg(F.col("blocked").cast("int")).alias("confidence"),
+        ).where(F.col("n") >= least)
+        parts = F.explode(F.transform("units", lambda unit: F.array_remove("units", unit)))
+        sets = materialize(
+            counts.withColumn("part", parts).join(smaller, "part").where("allowed < before")
+            .groupBy("units", "allowed", "confidence").count().where(F.col("count") == size)
+        )
+        rules.append(sets.where(F.col("confidence") >= min_confidence).select("units", "confidence"))
+        growing = sets.where(F.col("confidence") < min_confidence)
+        if growing.isEmpty():
+            break
+        smaller = growing.select(F.col("units").alias("part"), F.col("allowed").alias("before"))
+        found = materialize(_grown(found.join(growing.select("units"), "units"), size))
+        size += 1
+    return (
+        reduce(DataFrame.unionByName, rules).select("units", "confidence", F.explode("units").alias("unit"))
+        .join(units, "unit").groupBy("units", "confidence")
+        .agg(F.array_sort(F.flatten(F.collect_list("members"))).alias("tokens"), F.min("first").alias("first"))
+        .where("size(tokens) > 1").select("tokens", F.col("first.token").alias("key"), "confidence")
     )
-    smaller = rules.select(F.col("tokens").alias("part"), F.col("key").alias("token"))
-    redundant = (
-        rules.select("tokens", F.explode("tokens").alias("token")).join(smaller, "token")
-        .where("size(part) < size(tokens) and size(array_except(part, tokens)) = 0").select("tokens")
+
+
+def _grown(found: DataFrame, size: int) -> DataFrame:
+    """The sets of ``size + 1`` units in each URL, joined from two of its sets that differ in the last unit only."""
+    alike = found.groupBy("row", "blocked", "open", F.slice("units", 1, size - 1).alias("start")).agg(
+        F.array_sort(F.collect_list(F.element_at("units", -1))).alias("ends")
     )
-    return rules.join(redundant, "tokens", "left_anti").select("tokens", "key", "confidence")
+    return alike.select("*", F.posexplode("ends").alias("at", "end")).select(
+        "row", "blocked", "open", "start", "end", F.explode(F.expr("slice(ends, at + 2, size(ends))")).alias("last")
+    ).select("row", "blocked", "open", F.concat("start", F.array("end", "last")).alias("units"))
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame) -> DataFrame:
