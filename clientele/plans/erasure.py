@@ -17,11 +17,15 @@ def erase_customers(customers: DataFrame, out_dir: str, names: Sequence[str]) ->
     Ids match as exact text; ids without rows are no error. All other rows stay
     as they are, repeated ones and those without a customer included. A table
     that holds a listed id is replaced, so no file keeps the id; others are not
-    written. The rows that stay are saved aside before a table is replaced.
+    written. The rows that stay are saved aside before a table is replaced. The
+    list is saved first: Spark then knows its size, and a short one is sent to
+    the rows instead of shuffling whole tables.
     Returns ``table_name, rows_before, rows_erased, rows_after``.
     """
     spark = customers.sparkSession
-    listed = customers.select(F.col("customer_id").cast("string")).distinct()
+    ids = scratch_path(spark, "erased-customers")
+    sinks.write_table(customers.select(F.col("customer_id").cast("string")).distinct(), ids)
+    listed = sinks.read_table(spark, ids)
     found = []
     for name in names:
         path = f"{out_dir.rstrip('/')}/{name}"

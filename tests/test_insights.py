@@ -93,6 +93,22 @@ def test_erased_customers_leave_no_row(spark, scratch_dir):
     assert [tuple(r)[1:] for r in again] == [(4, 0, 4), (1, 0, 1)]
 
 
+def test_short_lists_are_erased_without_shuffling_tables(spark, scratch_dir, monkeypatch):
+    """The list comes from a plan whose size is not known beforehand."""
+    spark.range(100).selectExpr("cast(id as string) customer_id").write.parquet(f"{scratch_dir}/lines")
+    listed = spark.createDataFrame(spark.sparkContext.parallelize([("7",)]), "customer_id string")
+    plans, write = [], erasure.sinks.write_table
+
+    def noted(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path)
+
+    monkeypatch.setattr(erasure.sinks, "write_table", noted)
+    assert [tuple(r) for r in erasure.erase_customers(listed, scratch_dir, ["lines"]).collect()] == [("lines", 100, 1, 99)]
+    joins = [p for p in plans if "LeftAnti" in p]
+    assert joins and all("BroadcastHashJoin" in p for p in joins)
+
+
 def test_groups_with_one_customer_have_no_error(spark):
     rows = [("x", True, 1.0), ("x", False, 2.0), ("x", False, 4.0), ("y", True, 5.0), *[("z", i < 9, float(i)) for i in range(18)]]
     customers = spark.createDataFrame(rows, "segment string, chosen boolean, spend double")
