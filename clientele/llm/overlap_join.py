@@ -29,7 +29,8 @@ from clientele.llm import words
 from clientele.llm.components import connected_components
 from clientele.llm.near_duplicates import shingle_sets
 from clientele.llm.tables import corpus_table
-from clientele.session import materialize
+from clientele.session import materialize, scratch_path
+from clientele.sources import sinks
 
 COUNTED = 4
 MOST_MATCHES = 8
@@ -180,9 +181,9 @@ def _verify(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iter
         yield links(parts)
 
 
-def _sliced(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _sliced(rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Verified links within each slice of each hub."""
-    full = rows.join(texts, "id").select("hub", "slice", "id", "set_a", "matches", "prefix", "root", "text")
+    full = rows.select("hub", "slice", "id", "set_a", "matches", "prefix", "root", "text")
     ordered = full.repartition("hub", "slice").sortWithinPartitions("hub", "slice")
     return ordered.mapInArrow(partial(_verify, width=width, percent=percent), "a bigint, b bigint")
 
@@ -238,12 +239,18 @@ def overlap_groups(
     met = materialize(met)
     sizes = met.groupBy("hub").agg(F.expr(f"{_slices('count(*)', 'sum(n_shingles)')} as slices"), F.count("*").alias("n"))
     members = materialize(met.join(sizes.where("n > 1").drop("n"), "hub").withColumn("root", F.col("id")))
+    # Kept with their texts, so that the whole corpus is not shuffled again for the crowded hubs.
+    path = scratch_path(docs.sparkSession, "overlap-texts")
+    sinks.write_table(members.join(docs, "id"), path)
+    full = sinks.read_table(docs.sparkSession, path)
 
     slices = F.expr("if(id = hub, sequence(0, slices - 1), array(int(pmod(xxhash64(id), slices))))")
-    links = materialize(_sliced(members.withColumn("slice", F.explode(slices)), docs, ngram_words, percent))
+    links = materialize(_sliced(full.withColumn("slice", F.explode(slices)), ngram_words, percent))
     groups = connected_components(links)
     if not members.where("slices > 1").isEmpty():
-        more = materialize(_sliced(_across(members, groups), docs, ngram_words, percent))
+        texts = full.where("slices > 1").select("hub", "id", "set_a", "text")
+        apart = _across(members, groups).join(texts, ["hub", "id", "set_a"])
+        more = materialize(_sliced(apart, ngram_words, percent))
         if not more.isEmpty():
             groups = connected_components(groups.toDF("a", "b").unionByName(more))
     found = classes.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientele.llm import overlap_join
@@ -78,3 +79,22 @@ def test_links_lead_straight_to_the_smallest_id(spark, monkeypatch):
     links = {tuple(r) for r in seen[0].collect()}
     assert {a for a, _ in links} == set(range(60))
     assert all(b <= a and (b, b) in links for a, b in links)
+
+
+def test_crowded_hubs_do_not_read_the_corpus_again(spark, monkeypatch, scratch_dir):
+    """Only the texts that may have links are compared, from a copy of their own."""
+    monkeypatch.setattr(overlap_join, "SLICE_TEXTS", 5)
+    read, sliced = [], overlap_join._sliced
+
+    def watched(*args):
+        read.append({f for a in args if isinstance(a, DataFrame) for f in a.inputFiles()})
+        return sliced(*args)
+
+    monkeypatch.setattr(overlap_join, "_sliced", watched)
+    phrases = [f"a{i} b{i}" for i in range(12)]
+    texts = [" ".join(p for k, p in enumerate(phrases) if k != i % 12) + f" end{i // 12}" for i in range(48)]
+    documents(spark, texts).write.parquet(f"{scratch_dir}/corpus")
+    corpus = spark.read.parquet(f"{scratch_dir}/corpus")
+    assert found(corpus, 1, 95) == components(texts, 1, 95)
+    assert len(read) == 2
+    assert not set().union(*read) & set(corpus.inputFiles())
