@@ -15,6 +15,7 @@ of all lines:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,12 +117,16 @@ def category_rollup(measures: DataFrame) -> DataFrame:
     raw lines and earlier roll-ups merge the same way.
     """
     date_col = "last_date" if "last_date" in measures.columns else "date"
-    return measures.groupBy("customer_id", "category").agg(
+    return measures.groupBy("customer_id", "category").agg(*_line_sums(date_col))
+
+
+def _line_sums(date_col: str = "date") -> list[Column]:
+    return [
         F.sum("lines").alias("lines"),
         F.sum("priced_lines").alias("priced_lines"),
         F.sum("spend").alias("spend"),
         F.max(date_col).alias("last_date"),
-    )
+    ]
 
 
 def top_category_expr(category: Column, lines: Column) -> Column:
@@ -136,16 +141,23 @@ def top_category_expr(category: Column, lines: Column) -> Column:
 
 def features_from_rollup(rollup: DataFrame, as_of: dt.date = settings.AS_OF) -> DataFrame:
     """Segmentation features per customer from a category roll-up."""
+    return _features_from_totals(rollup.groupBy("customer_id").agg(*_customer_totals()), as_of)
+
+
+def _customer_totals() -> list[Column]:
     cat = F.col("category")
-    agg = rollup.groupBy("customer_id").agg(
+    return [
         F.max("last_date").alias("last_date"),
         F.sum("lines").alias("frequency"),
         F.sum("spend").alias("spend"),
         F.sum("priced_lines").alias("priced_lines"),
         F.count(cat).alias("category_diversity"),
         top_category_expr(cat, F.col("lines")).alias("top_category"),
-    )
-    return agg.select(
+    ]
+
+
+def _features_from_totals(totals: DataFrame, as_of: dt.date) -> DataFrame:
+    return totals.select(
         "customer_id",
         days_between(as_of, F.col("last_date")).alias("recency"),
         "frequency",
@@ -221,20 +233,21 @@ def window_rollup(
     One scan and one aggregation produce both windows, so features and labels
     never need a join of two separately aggregated tables.
     """
+    known = measures.where(F.col("date") <= F.lit(target_end))
+    return known.groupBy("customer_id", "category").agg(*_window_sums(cutoff, target_end))
+
+
+def _window_sums(cutoff: dt.date, target_end: dt.date, prefix: str = "") -> list[Column]:
     date = F.col("date")
     hist = date <= F.lit(cutoff)
     target = (date > F.lit(cutoff)) & (date <= F.lit(target_end))
-    return (
-        measures.where(date <= F.lit(target_end))
-        .groupBy("customer_id", "category")
-        .agg(
-            F.sum(F.when(hist, F.col("lines"))).alias("hist_lines"),
-            F.sum(F.when(hist, F.col("spend"))).alias("hist_spend"),
-            F.max(F.when(hist, date)).alias("hist_last_date"),
-            F.sum(F.when(target, F.col("spend"))).alias("target_spend"),
-            F.sum(F.when(target, F.col("lines"))).alias("target_lines"),
-        )
-    )
+    return [
+        F.sum(F.when(hist, F.col("lines"))).alias(f"{prefix}hist_lines"),
+        F.sum(F.when(hist, F.col("spend"))).alias(f"{prefix}hist_spend"),
+        F.max(F.when(hist, date)).alias(f"{prefix}hist_last_date"),
+        F.sum(F.when(target, F.col("spend"))).alias(f"{prefix}target_spend"),
+        F.sum(F.when(target, F.col("lines"))).alias(f"{prefix}target_lines"),
+    ]
 
 
 def ltv_training_set(
@@ -270,25 +283,56 @@ def churn_training_set(
 
 
 def _history_and_target(measures: DataFrame, cutoff: dt.date, target_end: dt.date) -> DataFrame:
-    rollup = window_rollup(measures, cutoff, target_end)
-    cat = F.col("category")
-    agg = rollup.groupBy("customer_id").agg(
-        F.max("hist_last_date").alias("hist_last_date"),
-        F.sum("hist_lines").alias("frequency"),
-        F.sum("hist_spend").alias("hist_spend"),
-        F.count(F.when(F.col("hist_lines") > 0, cat)).alias("category_diversity"),
-        F.sum("target_spend").alias("target_spend"),
-        F.sum("target_lines").alias("target_lines"),
-    )
-    return agg.where(F.col("frequency") > 0).select(
+    totals = window_rollup(measures, cutoff, target_end).groupBy("customer_id").agg(*_window_totals())
+    return _window_rows(totals, cutoff)
+
+
+def _window_totals(prefix: str = "") -> list[Column]:
+    lines = F.col(f"{prefix}hist_lines")
+    return [
+        F.max(f"{prefix}hist_last_date").alias(f"{prefix}hist_last_date"),
+        F.sum(lines).alias(f"{prefix}hist_lines"),
+        F.sum(f"{prefix}hist_spend").alias(f"{prefix}hist_spend"),
+        F.count(F.when(lines > 0, F.col("category"))).alias(f"{prefix}hist_categories"),
+        F.sum(f"{prefix}target_spend").alias(f"{prefix}target_spend"),
+        F.sum(f"{prefix}target_lines").alias(f"{prefix}target_lines"),
+    ]
+
+
+def _window_rows(totals: DataFrame, cutoff: dt.date, prefix: str = "") -> DataFrame:
+    return totals.where(F.col(f"{prefix}hist_lines") > 0).select(
         "customer_id",
-        days_between(cutoff, F.col("hist_last_date")).alias("recency"),
-        "frequency",
-        _money(F.col("hist_spend")).alias("monetary"),
-        "category_diversity",
-        _money(F.col("target_spend")).alias("future_spend"),
-        (F.coalesce("target_lines", F.lit(0)) > 0).alias("returned"),
+        days_between(cutoff, F.col(f"{prefix}hist_last_date")).alias("recency"),
+        F.col(f"{prefix}hist_lines").alias("frequency"),
+        _money(F.col(f"{prefix}hist_spend")).alias("monetary"),
+        F.col(f"{prefix}hist_categories").alias("category_diversity"),
+        _money(F.col(f"{prefix}target_spend")).alias("future_spend"),
+        (F.coalesce(f"{prefix}target_lines", F.lit(0)) > 0).alias("returned"),
+    )
+
+
+def ltv_training_sets(lines: DataFrame, windows: Sequence[tuple[dt.date, dt.date]]) -> list[DataFrame]:
+    """``ltv_training_set`` for each ``(cutoff, target_end)``, all from one pass over the lines."""
+    known = line_measures(lines).where(F.col("date") <= F.lit(max(end for _, end in windows)))
+    named = [(f"w{i}_", *window) for i, window in enumerate(windows)]
+    sums = [c for prefix, cutoff, end in named for c in _window_sums(cutoff, end, prefix)]
+    totals = [c for prefix, *_ in named for c in _window_totals(prefix)]
+    customers = materialize(known.groupBy("customer_id", "category").agg(*sums).groupBy("customer_id").agg(*totals))
+    return [_window_rows(customers, cutoff, prefix).drop("returned") for prefix, cutoff, _ in named]
+
+
+def features_and_training_set(
+    lines: DataFrame,
+    as_of: dt.date = settings.AS_OF,
+    cutoff: dt.date = settings.CUTOFF,
+    target_end: dt.date = settings.TARGET_END,
+) -> tuple[DataFrame, DataFrame]:
+    """``customer_features`` and ``ltv_training_set`` of the same lines, which are shuffled once for both."""
+    rollup = line_measures(lines).groupBy("customer_id", "category").agg(
+        *_line_sums(), *_window_sums(cutoff, target_end, "w_")
     )
+    customers = materialize(rollup.groupBy("customer_id").agg(*_customer_totals(), *_window_totals("w_")))
+    return _features_from_totals(customers, as_of), _window_rows(customers, cutoff, "w_").drop("returned")
 
 
 def history_features(

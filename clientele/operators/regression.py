@@ -7,16 +7,19 @@ parameters reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele import settings
 from clientele.functions.columns import md5_prefix32
+from clientele.session import materialize
 
 LINEAR = "Linear Regression"
 BOOSTING = "Gradient Boosting"
@@ -97,18 +100,36 @@ def fit_linear(
 
 @dataclass
 class BoostedFit:
-    """Boosted regression trees started from the training mean."""
+    """Boosted regression trees started from the training mean; ``model`` bins the features first."""
 
     features: tuple[str, ...]
     base: float
-    model: object
+    model: PipelineModel
 
     def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
-        scored = self.model.transform(_assemble(df, self.features))
+        scored = self.model.transform(df)
         scored = scored.withColumn(output, F.col("__tree_sum") + F.lit(self.base))
         return _strip(scored.drop("__tree_sum"))
 
 
+def _feature_bins(data: DataFrame, features: Sequence[str], max_bins: int) -> Bucketizer:
+    """Up to ``max_bins`` bins of each feature: one for each value if these are few, else quantiles.
+
+    The largest value always has a bin of its own, so one huge account can be told apart.
+    """
+    shares = [i / (max_bins - 1) for i in range(1, max_bins)]
+    edges = dict(zip(features, data.approxQuantile(list(features), shares, 0.1 / max_bins)))
+    counts = data.agg(*[F.approx_count_distinct(c).alias(c) for c in features]).first().asDict()
+    few = [F.collect_set(F.col(c).cast("double")).alias(c) for c in features if counts[c] < max_bins]
+    if few:
+        edges |= data.agg(*few).first().asDict()
+    return Bucketizer(
+        inputCols=list(features),
+        outputCols=[f"__bin_{c}" for c in features],
+        splitsArray=[[-math.inf, *sorted(set(edges[c])), math.inf] for c in features],
+    )
+
+
 def fit_boosted(
     train: DataFrame,
     label: str,
@@ -125,16 +146,29 @@ def fit_boosted(
     minus that mean. MLlib fits each later tree to the loss gradient, which
     for squared error is twice the residual, so its step size is half the
     usual learning rate to give the same shrinkage per tree.
+
+    Trees split between at most ``max_bins`` bins of a feature, so
+    they cannot tell rows with equal bins apart. Such rows are merged before
+    the fit into one with their mean label, weighted by their number: the sums
+    that decide splits and leaves stay the same, and the cost of a tree follows
+    the occupied combinations of bins, not the number of rows.
     """
     base = train.agg(F.avg(label)).first()[0]
     if base is None:
         raise ValueError("cannot fit a boosted model on an empty training set")
-    prepared = _assemble(train, features).select(
-        "__features", (F.col(label) - F.lit(base)).alias("__residual")
+    bins = [f"__bin_{c}" for c in features]
+    binning = _feature_bins(train, features, max_bins)
+    merged = materialize(
+        # The cast drops the mark of a category: bins are ordered.
+        binning.transform(train).groupBy(*[F.col(b).cast("double").alias(b) for b in bins]).agg(
+            F.avg(F.col(label) - F.lit(base)).alias("__residual"), F.count(F.lit(1)).alias("__rows")
+        )
     )
+    assembler = VectorAssembler(inputCols=bins, outputCol="__features")
     gbt = GBTRegressor(
         featuresCol="__features",
         labelCol="__residual",
+        weightCol="__rows",
         predictionCol="__tree_sum",
         maxIter=trees,
         maxDepth=depth,
@@ -145,7 +179,8 @@ def fit_boosted(
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
     )
-    return BoostedFit(tuple(features), float(base), gbt.fit(prepared))
+    trees_fit = gbt.fit(assembler.transform(merged))
+    return BoostedFit(tuple(features), float(base), PipelineModel([binning, assembler, trees_fit]))
 
 
 def save_fit(spark: SparkSession, fit: LinearFit | BoostedFit, path: str) -> None:
@@ -162,7 +197,7 @@ def load_fit(spark: SparkSession, path: str) -> LinearFit | BoostedFit:
     """The model stored by :func:`save_fit`."""
     features, base, coefficients = spark.read.parquet(f"{path}/figures").first()
     if coefficients is None:
-        return BoostedFit(tuple(features), base, GBTRegressionModel.load(f"{path}/trees"))
+        return BoostedFit(tuple(features), base, PipelineModel.load(f"{path}/trees"))
     return LinearFit(tuple(features), base, tuple(coefficients))
 
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,9 @@ from clientele.operators import regression as reg
 from clientele.session import materialize
 from clientele.sources import sinks
 
+#: Cutoffs of a backtest whose models are fitted at the same time.
+FITS_AT_ONCE = 4
+
 COMPARISON_SCHEMA = T.StructType(
     [
         T.StructField("model", T.StringType()),
@@ -112,13 +117,10 @@ def backtest(
     A cutoff without customers in either table is an error.
     """
     window = dt.timedelta(days=days)
-    measures = materialize(feat.line_measures(lines))
-    data = {
-        day: materialize(feat.ltv_training_set_from_measures(measures, day, day + window))
-        for day in sorted({*cutoffs, *(c - window for c in cutoffs)})
-    }
-    rows = []
-    for cutoff in cutoffs:
+    starts = sorted({*cutoffs, *(c - window for c in cutoffs)})
+    data = dict(zip(starts, feat.ltv_training_sets(lines, [(day, day + window) for day in starts])))
+
+    def test_models(cutoff: dt.date) -> tuple:
         train, test = data[cutoff - window], data[cutoff]
         size, mean = train.agg(F.count(F.lit(1)), F.avg("future_spend")).first()
         if not size or test.isEmpty():
@@ -126,7 +128,11 @@ def backtest(
         constant = reg.regression_metrics(test.withColumn("prediction", F.lit(mean)), "future_spend").first()
         found = [{"model": name, **holdout_metrics(fit(name, train, trees), test)} for name in reg.MODEL_ORDER]
         scores = [m[score] for m in found for score in ("rmse", "r2")]
-        rows.append((cutoff, size, constant["test_customers"], constant["rmse"], *scores, reg.select_best(found)))
+        return cutoff, size, constant["test_customers"], constant["rmse"], *scores, reg.select_best(found)
+
+    # A fit is a long row of short jobs, which leave executors idle; those of several cutoffs fill them.
+    with ThreadPool(min(len(cutoffs), FITS_AT_ONCE)) as pool:
+        rows = pool.map(inheritable_thread_target(lines.sparkSession)(test_models), cutoffs)
     return lines.sparkSession.createDataFrame(
         rows,
         "cutoff date, train_customers bigint, test_customers bigint, mean_rmse double, linear_rmse double, "
@@ -174,7 +180,13 @@ def forecast(
     trees: int = settings.GBT_TREES,
 ) -> Forecast:
     """Run the forecast and save ``ltv_predictions`` and the model metrics."""
-    data = training_data(lines, cutoff, target_end)
+    return forecast_from(training_data(lines, cutoff, target_end), predictions_path, metrics_path, trees)
+
+
+def forecast_from(
+    data: DataFrame, predictions_path: str, metrics_path: str, trees: int = settings.GBT_TREES
+) -> Forecast:
+    """``forecast`` over a training table that is stored already."""
     winner = fit_winner(data, trees)
     spark = data.sparkSession
     comparison = comparison_table(spark, winner.metrics, winner.name)

@@ -118,6 +118,17 @@ def test_groups_with_one_customer_have_no_error(spark):
     assert found["z"][4] == -9.0 and found["z"][5] == pytest.approx((2 * 7.5 / 9) ** 0.5) and found["z"][6]
 
 
+def test_features_and_training_sets_of_one_pass_equal_those_of_their_own(spark, data_root):
+    lines = load_transactions(spark, f"{data_root}/odd")
+    windows = [(dt.date(2019, 10, 22), dt.date(2020, 1, 14)), (settings.CUTOFF, settings.TARGET_END)]
+    features, training = feat.features_and_training_set(lines)
+    assert_same_rows(features.collect(), feat.customer_features(lines).collect())
+    for found, window in zip([*feat.ltv_training_sets(lines, windows), training], [*windows, windows[1]]):
+        expected = feat.ltv_training_set(lines, *window)
+        assert found.columns == expected.columns
+        assert_same_rows(found.collect(), expected.collect())
+
+
 def test_backtest_learns_only_from_days_before_each_cutoff(spark, sf001):
     lines = load_transactions(spark, sf001)
     found = ltv.backtest(lines, settings.BACKTEST_CUTOFFS[:2], trees=2).collect()

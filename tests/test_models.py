@@ -98,6 +98,19 @@ def test_boosting_beats_least_squares_on_a_step(spark):
     assert gbt["rmse"] < lin["rmse"] / 2
 
 
+def test_trees_see_customers_with_equal_bins_as_one_row(spark, monkeypatch):
+    rows = [(i % 5, i % 5, float(i % 5), 1, float(i % 5 + i % 2)) for i in range(1000)] + [(9, 9000, 9e6, 1, 500.0)]
+    df = spark.createDataFrame(
+        rows, "recency int, frequency int, monetary double, category_diversity int, future_spend double"
+    )
+    seen, fit = [], regression.GBTRegressor.fit
+    monkeypatch.setattr(regression.GBTRegressor, "fit", lambda self, data: seen.append(data.count()) or fit(self, data))
+    found = regression.fit_boosted(df, "future_spend", trees=100).predict(df).groupBy("recency").avg("prediction").collect()
+    assert seen == [6]
+    expected = {**{i: i + 0.5 for i in range(5)}, 9: 500.0}
+    assert all(abs(value - expected[recency]) < 0.1 for recency, value in found)
+
+
 def test_histogram_matches_brute_force(spark):
     rng = np.random.default_rng(17)
     vals = np.concatenate([rng.normal(size=997), [0.0, 0.0, 3.5]])
