@@ -24,8 +24,9 @@ def refresh(spark: SparkSession, export_dir: str, out_dir: str, trees: int = set
     """
     base = out_dir.rstrip("/")
     lines = ingest.ingest(spark, export_dir, base).transactions
-    segmentation.kmeans_segmentation(feat.customer_features(lines), f"{base}/customer_segments")
-    ltv.forecast(lines, f"{base}/ltv_predictions", f"{base}/ltv_metrics", trees=trees)
+    features, training = feat.features_and_training_set(lines)
+    segmentation.kmeans_segmentation(features, f"{base}/customer_segments")
+    ltv.forecast_from(training, f"{base}/ltv_predictions", f"{base}/ltv_metrics", trees=trees)
     return stored_sizes(spark, base)
 
 

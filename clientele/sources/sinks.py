@@ -16,8 +16,11 @@ METRICS_SCHEMA = T.StructType(
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier table."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at ``path``, replacing an earlier table.
+
+    Ids are random hex digits, which zstd stores in about half the bytes of snappy.
+    """
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

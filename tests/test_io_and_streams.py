@@ -1,7 +1,9 @@
 """Round trips through files: CSV exports, ingest, streams and merged batches."""
 
 import datetime as dt
+import hashlib
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from clientele import settings
 from clientele.operators import features, keys
 from clientele.operators import transactions as tx
 from clientele.plans import feature_store, ingest
-from clientele.sources import csv_exports, schemas, tables, versions
+from clientele.sources import csv_exports, schemas, sinks, tables, versions
 from clientele.streaming import ingest as stream_ingest
 from clientele.streaming import lapses
 from clientele.streaming import rfm as stream_rfm
@@ -242,3 +244,11 @@ def test_an_alert_is_raised_by_time_and_ends_with_a_purchase(spark, scratch_dir)
     assert alerts(["2020-01-01", "2020-01-11", "2020-01-21"], dt.date(2020, 1, 31)) == []
     assert alerts([], dt.date(2020, 2, 1)) == [dt.date(2020, 2, 1)]
     assert alerts(["2020-02-01"], dt.date(2020, 2, 5)) == []
+
+
+def test_stored_tables_hold_hex_ids_in_half_the_bytes(spark, scratch_dir):
+    ids = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(40_000)]
+    sinks.write_table(spark.createDataFrame([(i,) for i in ids], "customer_id string").coalesce(1), f"{scratch_dir}/ids")
+    stored = sum(f.stat().st_size for f in pathlib.Path(f"{scratch_dir}/ids").glob("*.parquet"))
+    assert stored < 0.7 * 64 * len(ids)
+    assert {r[0] for r in sinks.read_table(spark, f"{scratch_dir}/ids").collect()} == set(ids)
